@@ -100,3 +100,39 @@ def books_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_input(spark, data_dir, "book_changes")
     table.overwrite(books_cdc(table.read(), changes), "MERGE")
     return table.read()
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+BOOKS_SQL = "SELECT * FROM book_catalog"
+
+COMPUTER_SCIENCE_BOOKS_SQL = "SELECT * FROM book_catalog WHERE category = 'Computer Science'"
+
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM book_catalog"
+
+PRICED_BOOKS_SQL = "SELECT * FROM book_catalog WHERE price > 30 ORDER BY price DESC"
+
+BOOKS_AFTER_CDC_SQL = """
+WITH feed AS (
+  SELECT *, upper(row_status) = 'DELETE' AS is_delete FROM book_changes WHERE book_id IS NOT NULL),
+winner AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY row_time DESC, is_delete DESC,
+             price DESC NULLS LAST, title DESC NULLS LAST, author DESC NULLS LAST, category DESC NULLS LAST) AS rn
+    FROM feed) WHERE rn = 1)
+SELECT coalesce(w.book_id, c.book_id) AS book_id,
+       CASE WHEN w.book_id IS NULL THEN c.title ELSE w.title END AS title,
+       CASE WHEN w.book_id IS NULL THEN c.author ELSE w.author END AS author,
+       CASE WHEN w.book_id IS NULL THEN c.category ELSE w.category END AS category,
+       CASE WHEN w.book_id IS NULL THEN c.price ELSE w.price END AS price
+FROM book_catalog c FULL OUTER JOIN winner w ON c.book_id = w.book_id
+WHERE NOT coalesce(w.is_delete, false)
+"""
+
+BOOKS_AFTER_MERGE_SQL = """
+SELECT * FROM book_catalog
+UNION ALL
+SELECT u.* FROM book_updates u
+WHERE u.category = 'Computer Science'
+  AND NOT EXISTS (SELECT 1 FROM book_catalog c WHERE c.book_id = u.book_id AND c.title = u.title)
+"""

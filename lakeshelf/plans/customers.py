@@ -57,3 +57,30 @@ def email_domain_summary_rows(df: DataFrame) -> DataFrame:
 def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of customers per e-mail site type."""
     return email_domain_summary_rows(customers(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_valid(profile) THEN json_extract_string(profile, '{path}') END"
+
+
+CUSTOMER_PROFILE_FIELDS_SQL = f"""
+SELECT customer_id, {_json_text('$.first_name')} AS first_name, {_json_text('$.last_name')} AS last_name,
+       {_json_text('$.address.city')} AS city, {_json_text('$.address.country')} AS country
+FROM customer_feed
+"""
+
+_SITE_TYPE = """CASE WHEN email LIKE '%.com' THEN 'commercial business'
+            WHEN email LIKE '%.org' THEN 'ngo'
+            WHEN email LIKE '%.edu' THEN 'educational institution'
+            ELSE 'unknown extention for domain:' || string_split(email, '@')[2] END"""
+
+CUSTOMER_EMAIL_SITES_SQL = f"""
+SELECT customer_id, email, 'https://www.' || string_split(email, '@')[2] AS domain, {_SITE_TYPE} AS site_type
+FROM customer_feed
+"""
+
+EMAIL_DOMAIN_SUMMARY_SQL = f"""
+SELECT {_SITE_TYPE} AS site_type, CAST(count(*) AS BIGINT) AS customers FROM customer_feed GROUP BY 1
+"""

@@ -131,3 +131,30 @@ class DeclaredPipeline:
         self.refresh_customers(customers_json_dir)
         self.run_cleaned(timeout_s)
         return self.refresh_gold(country)
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+def _profile_text(path: str) -> str:
+    return f"CASE WHEN json_valid(c.profile) THEN json_extract_string(c.profile, '{path}') END"
+
+
+CLEANED_ORDERS_SQL = f"""
+SELECT o.order_id, o.quantity, o.customer_id, {_profile_text('$.first_name')} AS f_name,
+       {_profile_text('$.last_name')} AS l_name, make_timestamp(o.order_timestamp * 1000000) AS order_timestamp,
+       {_profile_text('$.address.country')} AS country
+FROM book_orders o LEFT JOIN customer_feed c ON o.customer_id = c.customer_id
+WHERE o.order_id IS NOT NULL
+"""
+
+ALL_COUNTRY_DAILY_BOOKS_SQL = f"""
+SELECT country, customer_id, f_name, l_name,
+       make_timestamp(CAST(floor(epoch_us(order_timestamp) / 86400000000) AS BIGINT) * 86400000000) AS order_date,
+       CAST(sum(quantity) AS BIGINT) AS books_count
+FROM ({CLEANED_ORDERS_SQL}) GROUP BY 1, 2, 3, 4, 5
+"""
+
+COUNTRY_DAILY_BOOKS_SQL = f"""
+SELECT customer_id, f_name, l_name, order_date, books_count
+FROM ({ALL_COUNTRY_DAILY_BOOKS_SQL}) WHERE country = 'China'
+"""

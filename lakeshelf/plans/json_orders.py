@@ -86,3 +86,49 @@ def orders_nested_append(spark: SparkSession, data_dir: str) -> DataFrame:
     append_nested_orders(spark, name, new_rows)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+_INTEGER = "IN ('BIGINT', 'UBIGINT', 'NULL')"
+
+CLASSIFIED_JSON_LINES_SQL = f"""
+SELECT file_name, line_no, line,
+  CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN (
+        coalesce(json_type(line, '$.order_timestamp') {_INTEGER}, true)
+    AND coalesce(json_type(line, '$.quantity') {_INTEGER}, true)
+    AND coalesce(json_type(line, '$.total') {_INTEGER}, true)
+    AND (json_type(line, '$.books') IS NULL OR json_type(line, '$.books') = 'NULL'
+         OR (json_type(line, '$.books') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(line, '$.books[*]'), lambda x:
+                   json_type(x) = 'NULL' OR (json_type(x) = 'OBJECT'
+                     AND coalesce(json_type(x, '$.quantity') {_INTEGER}, true)
+                     AND coalesce(json_type(x, '$.subtotal') {_INTEGER}, true)))), true)))
+  ) ELSE false END AS good
+FROM order_json_lines
+"""
+
+JSON_GOOD_ORDERS_SQL = f"""
+SELECT file_name, line_no,
+       json_extract_string(line, '$.order_id') AS order_id,
+       CAST(json_extract_string(line, '$.order_timestamp') AS BIGINT) AS order_timestamp,
+       json_extract_string(line, '$.customer_id') AS customer_id,
+       CAST(json_extract_string(line, '$.quantity') AS BIGINT) AS quantity,
+       CAST(json_extract_string(line, '$.total') AS BIGINT) AS total,
+       from_json(json_extract(line, '$.books'),
+                 '[{{"book_id":"VARCHAR","quantity":"BIGINT","subtotal":"BIGINT"}}]') AS books
+FROM ({CLASSIFIED_JSON_LINES_SQL}) WHERE good
+"""
+
+JSON_BAD_LINE_REPORT_SQL = f"""
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN good THEN 1 ELSE 0 END) AS BIGINT) AS good_lines,
+       CAST(sum(CASE WHEN good THEN 0 ELSE 1 END) AS BIGINT) AS bad_lines
+FROM ({CLASSIFIED_JSON_LINES_SQL}) GROUP BY file_name
+"""
+
+ORDERS_AFTER_NESTED_APPEND_SQL = f"""
+SELECT * FROM book_orders
+UNION ALL
+SELECT order_id, order_timestamp, customer_id, quantity, total, books FROM ({JSON_GOOD_ORDERS_SQL})
+"""

@@ -101,3 +101,25 @@ class MultiHop:
         self.run_gold(timeout_s)
         self.spark.catalog.refreshTable(self.gold)
         return self.spark.table(self.gold)
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+def _profile_text(path: str) -> str:
+    return f"CASE WHEN json_valid(c.profile) THEN json_extract_string(c.profile, '{path}') END"
+
+
+SILVER_ORDERS_SQL = f"""
+SELECT o.order_id, o.quantity, o.customer_id, {_profile_text('$.first_name')} AS f_name,
+       {_profile_text('$.last_name')} AS l_name, make_timestamp(o.order_timestamp * 1000000) AS order_timestamp,
+       o.books
+FROM book_orders o JOIN customer_feed c ON o.customer_id = c.customer_id
+WHERE o.quantity > 0
+"""
+
+DAILY_CUSTOMER_BOOKS_SQL = f"""
+SELECT customer_id, f_name, l_name,
+       make_timestamp(CAST(floor(epoch_us(order_timestamp) / 86400000000) AS BIGINT) * 86400000000) AS order_date,
+       CAST(sum(quantity) AS BIGINT) AS books_count
+FROM ({SILVER_ORDERS_SQL}) GROUP BY 1, 2, 3, 4
+"""

@@ -272,3 +272,111 @@ def orders_table_rewrite(spark: SparkSession, data_dir: str, path: str | None =
         raise AssertionError("a refused write changed the table")
     table.append(files, "INSERT INTO")
     return table.read()
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, input tables as views by name) stating what
+# each job returns; the tests compare the Spark jobs with them.
+
+_LINES = "(SELECT order_id, customer_id, order_timestamp, unnest(books) AS b FROM book_orders)"
+_DAY = "CAST(make_timestamp(order_timestamp * 1000000) AS DATE)"
+
+ORDER_LINES_EXPLODE_SQL = "SELECT order_id, customer_id, unnest(books) AS book FROM book_orders"
+
+ORDER_LINES_WITH_BOOKS_SQL = f"""
+SELECT l.order_id, l.customer_id, make_timestamp(l.order_timestamp * 1000000) AS order_timestamp,
+       l.b.book_id AS book_id, l.b.quantity AS quantity, l.b.subtotal AS subtotal,
+       c.title, c.category, c.price
+FROM {_LINES} l LEFT JOIN book_catalog c ON l.b.book_id = c.book_id
+"""
+
+CUSTOMER_BOOK_PIVOT_SQL = (
+    f"SELECT customer_id, "
+    + ", ".join(f"CAST(sum(CASE WHEN b.book_id = '{b}' THEN b.quantity END) AS BIGINT) AS {b}"
+                for b in PIVOT_BOOK_IDS)
+    + f" FROM {_LINES} GROUP BY customer_id"
+)
+
+MULTI_COPY_ORDERS_SQL = """
+SELECT order_id, books, list_filter(books, lambda x: x.quantity >= 2) AS mutilplecopies
+FROM book_orders WHERE len(list_filter(books, lambda x: x.quantity >= 2)) > 0
+"""
+
+DISCOUNTED_SUBTOTALS_SQL = """
+SELECT order_id, books, list_transform(books, lambda x: x.subtotal) AS subtotal,
+       list_transform(books, lambda x: CAST(trunc(x.subtotal * 0.8) AS INTEGER)) AS subtotal_after_discount
+FROM book_orders
+"""
+
+ORDER_FIRST_BOOK_SQL = """
+SELECT order_id, books[1].book_id AS first_book_id, books[1] AS first_book
+FROM book_orders
+WHERE regexp_full_match(order_id, '[0-9]+') AND TRY_CAST(order_id AS HUGEINT) = 1000
+"""
+
+FIRST_LINE_COLUMNS_SQL = """
+SELECT order_id, customer_id, books[1].book_id AS book_id, books[1].quantity AS quantity,
+       books[1].subtotal AS subtotal
+FROM book_orders
+"""
+
+ORDER_BOOK_IDS_SQL = "SELECT order_id, customer_id, list_transform(books, lambda x: x.book_id) AS book_ids FROM book_orders"
+
+ORDER_KEY_AUDIT_SQL = """
+SELECT order_id, CAST(count(*) AS BIGINT) AS row_count FROM book_orders
+GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
+"""
+
+ORPHAN_ORDERS_AUDIT_SQL = """
+SELECT order_id, customer_id FROM book_orders o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customer_feed c WHERE c.customer_id = o.customer_id)
+"""
+
+ORPHAN_BOOK_LINES_SQL = """
+SELECT order_id, line_index, b.book_id AS book_id
+FROM (SELECT order_id, CAST(generate_subscripts(books, 1) - 1 AS INTEGER) AS line_index, unnest(books) AS b
+      FROM book_orders) l
+WHERE b.book_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM book_catalog c WHERE c.book_id = l.b.book_id)
+"""
+
+ORDER_HEADER_MISMATCH_SQL = """
+SELECT order_id, quantity, line_quantity, total, line_total FROM (
+  SELECT order_id, quantity, total,
+         CAST(coalesce(list_sum(list_transform(books, lambda x: coalesce(x.quantity, 0))), 0) AS BIGINT) AS line_quantity,
+         CAST(coalesce(list_sum(list_transform(books, lambda x: coalesce(x.subtotal, 0))), 0) AS BIGINT) AS line_total
+  FROM book_orders)
+WHERE quantity IS NULL OR total IS NULL OR quantity <> line_quantity OR total <> line_total
+"""
+
+ORDER_COUNTS_SQL = """
+SELECT customer_id, CAST(count(order_id) AS BIGINT) AS count_of_orders FROM book_orders GROUP BY customer_id
+"""
+
+ORDERS_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM book_orders"
+
+ORDERS_SORTED_BY_QUANTITY_SQL = "SELECT * FROM book_orders ORDER BY quantity ASC NULLS FIRST"
+
+CATEGORY_DAILY_BOOKS_SQL = f"""
+SELECT c.category, CAST(make_timestamp(l.order_timestamp * 1000000) AS DATE) AS order_date,
+       CAST(sum(l.b.quantity) AS BIGINT) AS copies, CAST(sum(l.b.subtotal) AS BIGINT) AS revenue
+FROM {_LINES} l JOIN book_catalog c ON l.b.book_id = c.book_id
+GROUP BY 1, 2
+"""
+
+TOP_BOOKS_BY_COPIES_SQL = f"""
+WITH copies AS (
+  SELECT b.book_id AS book_id, CAST(coalesce(sum(b.quantity), 0) AS BIGINT) AS copies
+  FROM {_LINES} WHERE b.book_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY copies DESC) AS INTEGER) AS rank FROM copies)
+SELECT r.book_id, k.title, r.copies, r.rank
+FROM ranked r LEFT JOIN book_catalog k ON r.book_id = k.book_id WHERE r.rank <= 10
+"""
+
+CUSTOMER_DAILY_SPEND_SQL = f"""
+SELECT customer_id, {_DAY} AS order_date, CAST(count(*) AS BIGINT) AS orders, CAST(sum(total) AS BIGINT) AS spend
+FROM book_orders GROUP BY 1, 2
+"""
+
+ORDERS_TABLE_REWRITE_SQL = "SELECT * FROM book_orders UNION ALL SELECT * FROM book_orders"

@@ -138,3 +138,16 @@ def staff_managed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if FileSystem(spark, location).exists(location):
         raise RuntimeError(f"dropping managed table {name} left files at {location}")
     return rows
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name).
+
+STAFF_SQL = "SELECT id, name, salary FROM staff"
+
+RAISED_STAFF_SQL = """
+SELECT id, name, CASE WHEN starts_with(name, 'A') THEN salary + 100 ELSE salary END AS salary FROM staff
+"""
+
+STAFF_AFTER_DELETE_SQL = "SELECT id, name, salary FROM staff WHERE NOT coalesce(salary < 50000, false)"
+
+SURVIVING_VERSIONS_SQL = "SELECT CAST(v AS BIGINT) AS version FROM range(6) t(v)"
