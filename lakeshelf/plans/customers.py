@@ -37,6 +37,17 @@ def customer_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         fx.json_field("profile", "address", "country").alias("country"))
 
 
+def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of customers per profile country (NULL when the profile has none or is unreadable).
+
+    The country dimension behind per-country reports such as the declared
+    pipeline's gold table; one aggregation over the customer export.
+    """
+    return (customers(spark, data_dir)
+            .groupBy(fx.json_field("profile", "address", "country").alias("country"))
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def customer_profile_parse(spark: SparkSession, data_dir: str, sample: str = PROFILE_SAMPLE) -> DataFrame:
     """Each profile parsed into the struct type inferred from one sample profile."""
     return customers(spark, data_dir).select("customer_id", fx.parse_json_text("profile", sample).alias("profile_struct"))
@@ -84,3 +95,8 @@ FROM customer_feed
 EMAIL_DOMAIN_SUMMARY_SQL = f"""
 SELECT {_SITE_TYPE} AS site_type, CAST(count(*) AS BIGINT) AS customers FROM customer_feed GROUP BY 1
 """
+
+CUSTOMERS_BY_COUNTRY_SQL = f"""
+SELECT {_json_text('$.address.country')} AS country, CAST(count(*) AS BIGINT) AS customers
+FROM customer_feed GROUP BY 1
+"""

@@ -257,7 +257,7 @@ def orders_table_rewrite(spark: SparkSession, data_dir: str, path: str | None =
     from lakeshelf.plans.snapshots import VersionedTable
     from lakeshelf.sources.tables import SchemaMismatch
 
-    files = spark.read.parquet(table_path(data_dir, "book_orders"))
+    files = spark.sql(f"SELECT * FROM parquet.`{table_path(data_dir, 'book_orders')}`")
     table = VersionedTable.create_as(spark, path or new_work_dir(spark, "orders-rewrite"), files)
     table.overwrite(files, "CREATE OR REPLACE TABLE AS SELECT", new_schema=True)
     table.overwrite(files, "INSERT OVERWRITE")
