@@ -26,13 +26,17 @@ def load_books_table(spark: SparkSession, data_dir: str, database: str) -> str:
     return name
 
 
+def computer_science_view(spark: SparkSession, books_table: str, view: str) -> str:
+    """Store a catalog view of the Computer Science books of ``books_table``."""
+    tables.stored_view(spark, view, f"SELECT * FROM {books_table} WHERE category = '{COMPUTER_SCIENCE}'")
+    return view
+
+
 def books_view_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored catalog view of Computer Science books, read from a new session."""
     work = new_work_dir(spark, "books-view")
     db = create_work_database(spark, work)
-    books = load_books_table(spark, data_dir, db)
-    view = f"{db}.cs_books"
-    tables.stored_view(spark, view, f"SELECT * FROM {books} WHERE category = '{COMPUTER_SCIENCE}'")
+    view = computer_science_view(spark, load_books_table(spark, data_dir, db), f"{db}.cs_books")
     return spark.newSession().table(view)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf import functions as fx
@@ -27,7 +27,7 @@ from lakeshelf.schemas import ORDERS_RAW_COLUMNS, ORDERS_RAW_DDL
 from lakeshelf.session import create_work_database, read_input
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream
-from lakeshelf.streaming.runner import observed, run_until_done
+from lakeshelf.streaming.runner import append_each_batch_once, run_until_done
 
 RAW_COMMENT = "the raw books order, ingested from orders-raw"
 CUSTOMERS_COMMENT = "customers lookup table, ingested from customers-json"
@@ -35,7 +35,7 @@ CLEANED_COMMENT = "cleaned books with valid order_id"
 GOLD_COMMENT = "daily number of books per customer in china"
 VALID_ORDER_RULE = "valid_order_number"
 CLEANED_DDL = ("order_id STRING, quantity BIGINT, customer_id STRING, f_name STRING, l_name STRING, "
-               "order_timestamp TIMESTAMP, country STRING")
+               "order_timestamp TIMESTAMP, country STRING, batch_id BIGINT")
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame, rule_observation=None) -> DataFrame:
@@ -99,28 +99,54 @@ class DeclaredPipeline:
         tables.replace_table(self.spark.read.json(customers_json_dir), name, comment=CUSTOMERS_COMMENT)
         return self.spark.table(name)
 
-    def run_cleaned(self, timeout_s: float | None = None) -> list[tuple[int, dict]]:
-        """Stream raw orders into ``orders_cleaned``; returns the rule's counts per batch."""
+    def run_cleaned(self, timeout_s: float | None = None) -> None:
+        """Stream raw orders into ``orders_cleaned``, counting the rule's drops per batch.
+
+        Each micro-batch is cleaned as a batch query (so the customer join
+        gets adaptive execution) and published once; the rule's counts go to
+        ``<work_dir>/expectations``, one partition per batch.
+        """
         name = self.table("orders_cleaned")
-        tables.create_declared_table(self.spark, name, CLEANED_DDL, comment=CLEANED_COMMENT)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CLEANED_DDL}) USING parquet "
+                       f"PARTITIONED BY (batch_id) COMMENT '{CLEANED_COMMENT}'")
+        customers = self.spark.table(self.table("customers"))
+        observations: dict[int, Observation] = {}
+        current: list[int] = []
+
+        def transform(batch: DataFrame) -> DataFrame:
+            obs = Observation(VALID_ORDER_RULE)
+            observations[current[-1]] = obs
+            return clean_orders(batch, customers, obs)
+
+        def log_counts(batch_id: int) -> None:
+            m = observations.pop(batch_id).get
+            (self.spark.createDataFrame([(VALID_ORDER_RULE, m[f"{VALID_ORDER_RULE}_rows"],
+                                          m[f"{VALID_ORDER_RULE}_dropped"] or 0, batch_id)],
+                                        "rule STRING, rows BIGINT, dropped BIGINT, batch_id BIGINT")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{self.work_dir}/expectations"))
+
+        write_once = append_each_batch_once(self.spark, name, transform,
+                                            f"{self.work_dir}/checkpoints/cleaned-published", log_counts)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            current.append(batch_id)
+            write_once(batch, batch_id)
+
         raw = self.spark.readStream.table(self.table("orders_raw"))
-        cleaned = clean_orders(raw, self.spark.table(self.table("customers")))
-        query = append_stream(cleaned, name, f"{self.work_dir}/checkpoints/cleaned")
+        query = (raw.writeStream.option("checkpointLocation", f"{self.work_dir}/checkpoints/cleaned")
+                 .foreachBatch(write).trigger(availableNow=True).start())
         run_until_done(query, timeout_s)
-        counts = observed(query, VALID_ORDER_RULE)
-        if counts:
-            rows = [(batch, m.get(f"{VALID_ORDER_RULE}_rows"), m.get(f"{VALID_ORDER_RULE}_dropped"))
-                    for batch, m in counts]
-            (self.spark.createDataFrame(rows, "batch_id BIGINT, rows BIGINT, dropped BIGINT")
-             .withColumn("rule", F.lit(VALID_ORDER_RULE))
-             .write.mode("append").parquet(f"{self.work_dir}/expectations"))
-        return counts
+
+    def cleaned_rows(self) -> DataFrame:
+        """The cleaned table without its batch partition column."""
+        self.spark.catalog.refreshTable(self.table("orders_cleaned"))
+        return self.spark.table(self.table("orders_cleaned")).drop("batch_id")
 
     def refresh_gold(self, country: str = "China") -> DataFrame:
         """Replace the gold table whole from the cleaned table."""
         name = self.table("daily_customer_books")
-        self.spark.catalog.refreshTable(self.table("orders_cleaned"))
-        rows = daily_books_for_country(self.spark.table(self.table("orders_cleaned")), country)
+        rows = daily_books_for_country(self.cleaned_rows(), country)
         tables.replace_table(rows, name, comment=GOLD_COMMENT)
         return self.spark.table(name)
 

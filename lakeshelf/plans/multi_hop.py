@@ -4,6 +4,9 @@
   time and source file.
 * Silver streams bronze, joins the customer lookup (names from the profile
   JSON), converts epoch seconds to timestamps and keeps positive quantities.
+  The join runs inside ``foreachBatch`` as a batch query, so adaptive
+  execution picks broadcast or shuffle per batch and splits a hot customer;
+  each batch is published once into its own ``batch_id`` partition.
 * Gold keeps a running sum of books per customer and UTC day in streaming
   state and replaces the gold table with the complete result each batch.
   There is no watermark: a late order adds to its own day.
@@ -28,8 +31,11 @@ from lakeshelf.schemas import ORDERS
 from lakeshelf.session import create_work_database
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream, remembered_schema, stamp_arrival
-from lakeshelf.streaming.runner import replace_table_each_batch, run_until_done
+from lakeshelf.streaming.runner import append_each_batch_once, replace_table_each_batch, run_until_done
 
+SILVER_DDL = ("order_id STRING, quantity BIGINT, customer_id STRING, f_name STRING, l_name STRING, "
+              "order_timestamp TIMESTAMP, books ARRAY<STRUCT<book_id: STRING, quantity: BIGINT, subtotal: BIGINT>>, "
+              "batch_id BIGINT")
 GOLD_DDL = "customer_id STRING, f_name STRING, l_name STRING, order_date TIMESTAMP, books_count BIGINT"
 
 
@@ -81,9 +87,19 @@ class MultiHop:
         run_until_done(append_stream(stream, self.bronze, self.checkpoint("bronze")), timeout_s)
 
     def run_silver(self, customers: DataFrame, timeout_s: float | None = None) -> None:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.silver} ({SILVER_DDL}) USING parquet "
+                       "PARTITIONED BY (batch_id)")
         bronze = self.spark.readStream.table(self.bronze)
-        run_until_done(append_stream(enrich_orders(bronze, customers), self.silver, self.checkpoint("silver")),
-                       timeout_s)
+        writer = append_each_batch_once(self.spark, self.silver, lambda batch: enrich_orders(batch, customers),
+                                        f"{self.work_dir}/checkpoints/silver-published")
+        query = (bronze.writeStream.option("checkpointLocation", self.checkpoint("silver"))
+                 .foreachBatch(writer).trigger(availableNow=True).start())
+        run_until_done(query, timeout_s)
+
+    def silver_rows(self) -> DataFrame:
+        """The silver table without its batch partition column."""
+        self.spark.catalog.refreshTable(self.silver)
+        return self.spark.table(self.silver).drop("batch_id")
 
     def run_gold(self, timeout_s: float | None = None) -> None:
         tables.create_declared_table(self.spark, self.gold, GOLD_DDL)

@@ -65,3 +65,41 @@ def observed(query: StreamingQuery, name: str) -> list[tuple[int, dict]]:
         if m is not None:
             out.append((int(p.batchId), m.asDict()))
     return out
+
+
+def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
+                           marker_dir: str, on_published: Callable[[int], None] | None = None
+                           ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that transforms each micro-batch and appends it once.
+
+    The transform runs as an ordinary batch query, so adaptive execution
+    applies to it: joins choose broadcast or shuffle from the batch's real
+    size and a hot key's partition is split, which a streaming plan cannot
+    do.  Rows go to the ``batch_id`` partition of ``table`` with dynamic
+    partition overwrite, and a marker is written once the batch is
+    published; a batch replayed after a failure is skipped if its marker
+    exists, and otherwise replaces its own partition instead of appending a
+    second copy.  ``on_published(batch_id)`` runs after the write and before
+    the marker, for per-batch bookkeeping that must also be idempotent.
+    """
+    from lakeshelf.session import FileSystem, unique_name
+
+    fs = FileSystem(spark, marker_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marker = f"{marker_dir}/{batch_id:020d}"
+        if fs.exists(marker):
+            return
+        rows = transform(batch)
+        view = unique_name("micro_batch")
+        rows.createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        try:
+            rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
+                                  f"SELECT {columns} FROM {view}")
+        finally:
+            rows.sparkSession.catalog.dropTempView(view)
+        if on_published is not None:
+            on_published(batch_id)
+        fs.write_text(marker, "")
+    return write

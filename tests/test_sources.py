@@ -128,11 +128,12 @@ def test_views_scope(spark):
 
 def test_stored_view_sees_later_writes(spark):
     d = data_dir(spark, book_catalog=BOOK_ROWS)
-    view = book_jobs.books_view_stored(spark, d)
-    assert sorted(r.book_id for r in view.collect()) == ["B01", "B03"]
-    name = [t for t in spark.catalog.listDatabases() if t.name.startswith("lakeshelf_")][-1].name
-    spark.createDataFrame([("B09", "New", "N", "Computer Science", 1.0)], BOOKS).write.insertInto(f"{name}.books")
-    assert sorted(r.book_id for r in spark.newSession().table(f"{name}.cs_books").collect()) == ["B01", "B03", "B09"]
+    assert sorted(r.book_id for r in book_jobs.books_view_stored(spark, d).collect()) == ["B01", "B03"]
+    from lakeshelf.session import create_work_database
+    db = create_work_database(spark, scratch())
+    view = book_jobs.computer_science_view(spark, book_jobs.load_books_table(spark, d, db), f"{db}.cs_books")
+    spark.createDataFrame([("B09", "New", "N", "Computer Science", 1.0)], BOOKS).write.insertInto(f"{db}.books")
+    assert sorted(r.book_id for r in spark.newSession().table(view).collect()) == ["B01", "B03", "B09"]
 
 
 def test_external_table_survives_drop_and_managed_does_not(spark):

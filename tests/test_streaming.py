@@ -78,7 +78,7 @@ def test_declared_pipeline_counts_dropped_rows(spark):
     pipeline = declared.DeclaredPipeline.create(spark, work)
     write_wave(spark, WAVE1 + WAVE2, folder)
     gold = pipeline.refresh(folder, cust_dir, "China")
-    cleaned = spark.table(pipeline.table("orders_cleaned"))
+    cleaned = pipeline.cleaned_rows()
     assert cleaned.count() == len(WAVE1 + WAVE2) - 1
     # Orders 3 (unknown C9), 4 ('C1 ' matches no customer) and 6 (cut-off profile) have no country.
     assert cleaned.where(F.col("country").isNull()).count() == 3
@@ -163,3 +163,21 @@ def test_autoload_history_and_rerun(spark):
     assert spark.table(f"{db}.updates").count() == len(WAVE1 + WAVE2)
     history = autoload_job.load_history(spark, f"{work}/state")
     assert history.agg(F.sum("rows_added")).first()[0] == len(WAVE1 + WAVE2)
+
+
+def test_batch_writer_publishes_each_batch_once(spark):
+    from lakeshelf.session import FileSystem
+    from lakeshelf.streaming.runner import append_each_batch_once
+
+    db = create_work_database(spark, scratch())
+    spark.sql(f"CREATE TABLE {db}.t (k BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)")
+    markers = f"{scratch()}/markers"
+    write = append_each_batch_once(spark, f"{db}.t", lambda df: df, markers)
+    rows = spark.range(3).toDF("k")
+    write(rows, 0)
+    write(rows, 0)
+    write(rows, 1)
+    FileSystem(spark, markers).delete_created(f"{markers}/{0:020d}")
+    write(rows, 0)  # a replay whose marker was never written replaces its own partition
+    spark.catalog.refreshTable(f"{db}.t")
+    assert bag(spark.table(f"{db}.t").groupBy("batch_id").count()) == [(0, 3), (1, 3)]
