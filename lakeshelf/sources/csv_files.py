@@ -15,6 +15,16 @@ def _csv_options(sep: str) -> dict:
     return {"sep": sep, "header": "true", "quote": '"', "escape": '"'}
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files read with Spark's defaults: ',' separator, every column a
+    string named ``_c0``, ``_c1``, ..., and the header line kept as data.
+
+    Useful to look at files before declaring their layout; a ';'-separated
+    file mostly reads as one column.
+    """
+    return spark.read.csv(path)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
                    mode: str = "PERMISSIVE") -> DataFrame:
     """Read CSV files with a header line and a declared schema.

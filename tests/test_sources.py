@@ -142,3 +142,30 @@ def test_external_table_survives_drop_and_managed_does_not(spark):
     assert bag(book_jobs.books_external_table(spark, d, location)) == sorted(BOOK_ROWS, key=repr)
     from lakeshelf.plans import staff
     assert bag(staff.staff_managed_table(spark, d)) == sorted([(1, "A", 1.0), (1, "A", 1.0), (None, None, None)], key=repr)
+
+
+def test_raw_csv_keeps_header_as_data(spark):
+    folder = f"{scratch()}/raw"
+    write_file(folder, "a.csv", "book_id;title;price\nB1;T;12,5\n")
+    rows = [tuple(r) for r in csv_files.read_raw_csv(spark, folder).collect()]
+    # The column count comes from the first line, so the text after the comma is dropped.
+    assert rows == [("book_id;title;price",), ("B1;T;12",)]
+
+
+def test_catalog_table_writes_enforce_the_schema(spark):
+    from lakeshelf.session import create_work_database
+
+    db = create_work_database(spark, scratch())
+    name = f"{db}.orders"
+    first = spark.createDataFrame([("1", 1, "C1", 1, 1, None)], ORDERS)
+    tables.create_table_as(first, name)
+    tables.replace_table(first.union(first), name)
+    tables.insert_overwrite(first, name)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.insert_overwrite(first.withColumn("loaded_at", F.current_timestamp()), name)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == 1
+    tables.insert_append(first, name)
+    tables.insert_append(first, name)
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == 3 and spark.table(name).schema == ORDERS
