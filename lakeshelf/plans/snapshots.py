@@ -181,50 +181,84 @@ class VersionedTable:
                 for e in self._entries() if e["version"] not in removed]
         return self.spark.createDataFrame(rows, "version BIGINT, changed_at TIMESTAMP, operation STRING")
 
-    def _tagged_rows(self) -> DataFrame:
-        parts = [self.read(v).withColumn("_version", F.lit(v).cast("bigint")) for v in self.versions()]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    def _readable_entries(self) -> list[dict]:
+        removed = self._removed()
+        return [e for e in self._entries() if e["version"] not in removed]
+
+    def _segment_rows(self, segments: list[str], schema: T.StructType, version: int, sign: int) -> DataFrame:
+        return (self.spark.read.schema(schema).parquet(*segments)
+                .withColumn("_version", F.lit(version).cast("bigint"))
+                .withColumn("_sign", F.lit(sign).cast("bigint")))
+
+    def _version_segments(self) -> DataFrame:
+        """(version, segment) pairs of the readable versions: small metadata."""
+        pairs = [(e["version"], seg) for e in self._readable_entries() for seg in e["segments"]]
+        return self.spark.createDataFrame(pairs, "version BIGINT, segment STRING")
+
+    def _file_stats(self) -> DataFrame:
+        """(segment, file, size, rows) for every data file of every listed segment.
+
+        Each distinct segment is read once, with no data columns, however many
+        versions list it.
+        """
+        segments = sorted({seg for e in self._readable_entries() for seg in e["segments"]})
+        if not segments:
+            return self.spark.createDataFrame([], "segment STRING, file STRING, size BIGINT, rows BIGINT")
+        files = (self.spark.read.parquet(*segments)
+                 .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+                 .groupBy("file", "size").agg(F.count(F.lit(1)).alias("rows"))
+                 .withColumn("segment_id", F.element_at(F.split("file", "/"), -2)))
+        # Segment folders are named by unique ids, so a file's parent folder name identifies its segment.
+        located = self.spark.createDataFrame([(seg, seg.rstrip("/").rsplit("/", 1)[-1]) for seg in segments],
+                                             "segment STRING, segment_id STRING")
+        return files.join(located, "segment_id").select("segment", "file", "size", "rows")
 
     def history(self) -> DataFrame:
         """One row per readable version: operation, rows, and rows added and
         removed against the version before, compared as bags of whole rows
-        (NULLs equal).  Computed by grouping and one null-safe full outer
-        join, so it is a distributed job however large the versions are."""
-        rows = self._tagged_rows()
-        cols = [c for c in rows.columns if c != "_version"]
-        counts = rows.groupBy("_version", *cols).agg(F.count(F.lit(1)).alias("_n"))
-        prev = counts.select((F.col("_version") + 1).alias("_pv"),
-                             *[F.col(c).alias(f"_p_{i}") for i, c in enumerate(cols)],
-                             F.col("_n").alias("_pn"))
-        cond = reduce(lambda a, b: a & b,
-                      [counts[c].eqNullSafe(prev[f"_p_{i}"]) for i, c in enumerate(cols)],
-                      counts["_version"] == prev["_pv"])
-        diff = F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_pn"), F.lit(0))
-        per_version = (counts.join(prev, cond, "full_outer")
-                       .groupBy(F.coalesce(F.col("_version"), F.col("_pv")).alias("version"))
-                       .agg(F.sum(F.coalesce(F.col("_n"), F.lit(0))).cast("bigint").alias("num_rows"),
-                            F.sum(F.greatest(diff, F.lit(0))).cast("bigint").alias("rows_added"),
-                            F.sum(F.greatest(-diff, F.lit(0))).cast("bigint").alias("rows_removed")))
-        meta = self._versions_frame()
-        return (meta.join(per_version, "version", "left")
-                .select("version", "changed_at", "operation",
-                        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
-                          for c in ("num_rows", "rows_added", "rows_removed")]))
+        (NULLs equal).
+
+        Segments listed by both adjacent versions cancel out of the
+        difference, so only the segments that changed are read: an append
+        reads just the new rows.  The difference is a signed count per
+        distinct row, one grouping for all versions.
+        """
+        entries = self._readable_entries()
+        parts = []
+        for prev, cur in zip(entries, entries[1:]):
+            added = [s for s in cur["segments"] if s not in prev["segments"]]
+            dropped = [s for s in prev["segments"] if s not in cur["segments"]]
+            cur_schema = T.StructType.fromJson(json.loads(cur["schema"]))
+            prev_schema = T.StructType.fromJson(json.loads(prev["schema"]))
+            if added:
+                parts.append(self._segment_rows(added, cur_schema, cur["version"], 1))
+            if dropped:
+                parts.append(self._segment_rows(dropped, prev_schema, cur["version"], -1))
+        stats = self._file_stats().groupBy("segment").agg(F.sum("rows").alias("rows"))
+        sizes = (self._version_segments().join(stats, "segment", "left")
+                 .groupBy("version").agg(F.sum(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("num_rows")))
+        meta = self._versions_frame().join(sizes, "version", "left")
+        if parts:
+            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            cols = [c for c in rows.columns if c not in ("_version", "_sign")]
+            net = rows.groupBy("_version", *cols).agg(F.sum("_sign").alias("_net"))
+            changes = net.groupBy(F.col("_version").alias("version")).agg(
+                F.sum(F.greatest(F.col("_net"), F.lit(0))).cast("bigint").alias("rows_added"),
+                F.sum(F.greatest(-F.col("_net"), F.lit(0))).cast("bigint").alias("rows_removed"))
+            meta = meta.join(changes, "version", "left")
+        else:
+            meta = meta.withColumn("rows_added", F.lit(None).cast("bigint")).withColumn(
+                "rows_removed", F.lit(None).cast("bigint"))
+        return meta.select("version", "changed_at", "operation",
+                           *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+                             for c in ("num_rows", "rows_added", "rows_removed")])
 
     def file_profile(self) -> DataFrame:
         """Per readable version: number of data files holding rows, their bytes, and rows."""
-        parts = [self.read(v).select(F.lit(v).cast("bigint").alias("_version"),
-                                     F.col("_metadata.file_path").alias("file"),
-                                     F.col("_metadata.file_size").alias("size"))
-                 for v in self.versions() if self.segments(v)]
-        if not parts:
-            parts = [self.spark.createDataFrame([], "_version BIGINT, file STRING, size BIGINT")]
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
-        per_file = rows.groupBy("_version", "file", "size").agg(F.count(F.lit(1)).alias("rows"))
-        per_version = per_file.groupBy(F.col("_version").alias("version")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("num_files"),
-            F.sum("size").cast("bigint").alias("size_in_bytes"),
-            F.sum("rows").cast("bigint").alias("num_rows"))
+        per_version = (self._version_segments().join(self._file_stats(), "segment")
+                       .groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("num_files"),
+                                               F.sum("size").cast("bigint").alias("size_in_bytes"),
+                                               F.sum("rows").cast("bigint").alias("num_rows")))
         meta = self._versions_frame().select("version")
         return (meta.join(per_version, "version", "left")
                 .select("version", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
