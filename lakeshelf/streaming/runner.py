@@ -57,16 +57,6 @@ def batch_rows(query: StreamingQuery) -> list[tuple[int, int, str]]:
     return out
 
 
-def observed(query: StreamingQuery, name: str) -> list[tuple[int, dict]]:
-    """Observed metrics named ``name`` per batch, from the query's progress."""
-    out = []
-    for p in query.recentProgress:
-        m = (p.observedMetrics or {}).get(name)
-        if m is not None:
-            out.append((int(p.batchId), m.asDict()))
-    return out
-
-
 def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
                            marker_dir: str, on_published: Callable[[int], None] | None = None
                            ) -> Callable[[DataFrame, int], None]:
