@@ -106,7 +106,7 @@ def books_cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name).
+# Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 BOOKS_SQL = "SELECT * FROM book_catalog"
 

@@ -70,7 +70,7 @@ def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return email_domain_summary_rows(customers(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name).
+# Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 def _json_text(path: str) -> str:
     return f"CASE WHEN json_valid(profile) THEN json_extract_string(profile, '{path}') END"

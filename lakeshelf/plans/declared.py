@@ -159,7 +159,7 @@ class DeclaredPipeline:
         return self.refresh_gold(country)
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name).
+# Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 def _profile_text(path: str) -> str:
     return f"CASE WHEN json_valid(c.profile) THEN json_extract_string(c.profile, '{path}') END"

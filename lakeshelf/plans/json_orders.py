@@ -86,7 +86,7 @@ def orders_nested_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name).
+# Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 _INTEGER = "IN ('BIGINT', 'UBIGINT', 'NULL')"
 

@@ -15,6 +15,7 @@ from lakeshelf.operators import aggregates as agg
 from lakeshelf.operators import quality
 from lakeshelf.operators.columns import sanitize_columns
 from lakeshelf.operators.lookup import lookup_join
+from lakeshelf.plans.customers import profile_names
 from lakeshelf.plans.snapshots import VersionedTable
 from lakeshelf.schemas import PIVOT_BOOK_IDS
 from lakeshelf.sources.tables import SchemaMismatch
@@ -227,6 +228,28 @@ def top_books_by_copies(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return lookup_join(top, titles, "book_id", "left").select("book_id", "title", "copies", "rank")
 
 
+def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, books and money per customer country and UTC month.
+
+    Every order row counts; orders whose customer is unknown (or whose
+    profile has no readable country) fall under a NULL country.  The measures
+    are additive, so orders are first summed per (customer, month) and only
+    those partial rows are joined to the customers: the join input shrinks
+    from orders to customer-months, and a customer holding a large share of
+    the orders becomes a handful of rows before any shuffle by customer.
+    """
+    per_customer = (orders(spark, data_dir)
+                    .groupBy("customer_id", fx.month_start(fx.utc_day("order_timestamp")).alias("month_start"))
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("books"),
+                         F.sum("total").alias("spend")))
+    countries = profile_names(read_input(spark, data_dir, "customer_feed"), with_country=True).select(
+        "customer_id", "country")
+    return (lookup_join(per_customer, countries, "customer_id", "left")
+            .groupBy("country", "month_start")
+            .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("books").alias("books"),
+                 F.sum("spend").alias("spend")))
+
+
 def customer_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and money spent per customer and UTC day, every raw row counted."""
     o = orders(spark, data_dir)
@@ -274,7 +297,7 @@ def orders_table_rewrite(spark: SparkSession, data_dir: str, path: str | None =
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, input tables as views by name) stating what
+# Expected results as SQL (DuckDB dialect, input tables as views by name) stating what
 # each job returns; the tests compare the Spark jobs with them.
 
 _LINES = "(SELECT order_id, customer_id, order_timestamp, unnest(books) AS b FROM book_orders)"
@@ -379,3 +402,12 @@ FROM book_orders GROUP BY 1, 2
 """
 
 ORDERS_TABLE_REWRITE_SQL = "SELECT * FROM book_orders UNION ALL SELECT * FROM book_orders"
+
+COUNTRY_MONTHLY_SALES_SQL = """
+SELECT CASE WHEN json_valid(c.profile) THEN json_extract_string(c.profile, '$.address.country') END AS country,
+       CAST(date_trunc('month', make_timestamp(o.order_timestamp * 1000000)) AS DATE) AS month_start,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(o.quantity) AS BIGINT) AS books,
+       CAST(sum(o.total) AS BIGINT) AS spend
+FROM book_orders o LEFT JOIN customer_feed c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+"""

@@ -140,7 +140,7 @@ def staff_managed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-# Reference SQL (DuckDB dialect, input tables as views by name).
+# Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 STAFF_SQL = "SELECT id, name, salary FROM staff"
 
