@@ -38,8 +38,9 @@ def merge_insert(target: DataFrame, source: DataFrame, keys: list[str], conditio
     distinct keys are shuffled against the source.
     """
     src = source if condition is None else source.where(F.coalesce(condition, F.lit(False)))
-    target_keys = target.select(*keys).distinct()
-    inserted = src.join(target_keys, on=[src[k] == target_keys[k] for k in keys], how="left_anti")
+    target_keys = target.select(*[F.col(k).alias(f"__target_{i}") for i, k in enumerate(keys)]).distinct()
+    matched = [F.col(k) == F.col(f"__target_{i}") for i, k in enumerate(keys)]
+    inserted = src.join(target_keys, on=matched, how="left_anti")
     return target.unionByName(inserted.select(*target.columns))
 
 

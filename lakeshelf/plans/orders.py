@@ -139,9 +139,8 @@ def order_first_book(spark: SparkSession, data_dir: str, order_number: int = 100
 
 def first_line_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each order's first line as columns (NULL when there is none)."""
-    first = fx.first_line("books")
-    return orders(spark, data_dir).select("order_id", "customer_id", first["book_id"].alias("book_id"),
-                                          first["quantity"].alias("quantity"), first["subtotal"].alias("subtotal"))
+    return (orders(spark, data_dir).select("order_id", "customer_id", fx.first_line("books").alias("first_line"))
+            .select("order_id", "customer_id", "first_line.*"))
 
 
 def order_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
