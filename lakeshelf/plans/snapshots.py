@@ -50,6 +50,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark, self.path)
         self._created_segments: set[str] = set()
+        self._parsed: dict[str, dict] = {}
 
     # ------------------------------------------------------------------ log
     @classmethod
@@ -73,9 +74,17 @@ class VersionedTable:
         return table
 
     def _entries(self) -> list[dict]:
+        """Log entries in version order.  Entries never change once written,
+        so each is read once; one listing per call picks up new versions."""
         names = self.fs.list_names(f"{self.path}/_log")
-        return [json.loads(self.fs.read_text(f"{self.path}/_log/{n}"))
-                for n in names if n.endswith(".json") and not n.startswith("removed-")]
+        out = []
+        for n in names:
+            if not n.endswith(".json") or n.startswith("removed-"):
+                continue
+            if n not in self._parsed:
+                self._parsed[n] = json.loads(self.fs.read_text(f"{self.path}/_log/{n}"))
+            out.append(self._parsed[n])
+        return out
 
     def _removed(self) -> set[int]:
         names = self.fs.list_names(f"{self.path}/_log")
