@@ -78,3 +78,26 @@ def approx_quantiles_by(df: DataFrame, key, value: str, probabilities: list[floa
     return (df.groupBy(key).agg(q.alias("__q"))
             .select(key if isinstance(key, str) else key,
                     *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]))
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                      ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the maximum of ``value_col`` over all rows with a smaller
+    ``order_col`` (NULL for the first row), ``order_col`` being unique.
+
+    A distributed prefix scan: rows are range-partitioned by ``order_col``,
+    each range's maximum is taken (one row per range), a running maximum over
+    those few rows gives each range the carry-in from the ranges before it,
+    and a window inside each range finishes the scan.  No task holds more
+    than one range, and only ``ranges`` rows are broadcast.
+    """
+    n = ranges or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parted = df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id())
+    per_range = parted.groupBy("__range").agg(F.max(value_col).alias("__range_max"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select("__range", F.max("__range_max").over(before).alias("__carry"))
+    inside = Window.partitionBy("__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (parted.withColumn("__inside", F.max(value_col).over(inside))
+            .join(F.broadcast(carry), "__range")
+            .withColumn(name, F.greatest(F.col("__carry"), F.col("__inside")))
+            .drop("__range", "__carry", "__inside"))

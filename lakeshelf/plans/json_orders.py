@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.operators.aggregates import prefix_max_before
 from lakeshelf.schemas import ORDERS
 from lakeshelf.session import create_work_database, new_work_dir, read_input
 from lakeshelf.sources import json_lines, tables
@@ -62,6 +63,33 @@ def json_bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.lit(1) - good).alias("bad_lines"))
 
 
+def order_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per JSON order file, in arrival (file name) order: its good orders, how
+    many carry a timestamp older than the newest order of all earlier files,
+    and by how many whole days the latest of them trails it.
+
+    The measure behind choosing a watermark: with a watermark of ``d`` days,
+    orders later than ``d`` would be dropped from streaming aggregates.  The
+    newest earlier timestamp is a distributed prefix maximum over per-file
+    maxima, so no task sees every file.
+    """
+    classified = json_lines.classify_lines(read_input(spark, data_dir, "order_json_lines"), ORDERS)
+    records = classified.select("file_name", "_good",
+                                F.when(F.col("_good"), F.col("_record.order_timestamp")).alias("ts"))
+    per_file = records.groupBy("file_name").agg(
+        F.max("ts").alias("file_max"), F.sum(F.col("_good").cast("bigint")).alias("orders"))
+    prior = prefix_max_before(per_file, "file_name", "file_max", "prior_max")
+    late = F.col("ts") < F.col("prior_max")
+    late_stats = (records.where(F.col("_good")).join(prior.select("file_name", "prior_max"), "file_name")
+                  .groupBy("file_name").agg(
+                      F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_orders"),
+                      F.max(F.when(late, F.floor((F.col("prior_max") - F.col("ts")) / 86400))).cast("bigint")
+                      .alias("max_late_days")))
+    return (per_file.join(late_stats, "file_name", "left")
+            .select("file_name", "orders", F.coalesce("late_orders", F.lit(0).cast("bigint")).alias("late_orders"),
+                    "max_late_days"))
+
+
 def append_nested_orders(spark: SparkSession, table: str, new_rows: DataFrame) -> None:
     """Append rows to an orders table, cast by position to its nested type.
 
@@ -130,3 +158,22 @@ SELECT * FROM book_orders
 UNION ALL
 SELECT order_id, order_timestamp, customer_id, quantity, total, books FROM ({JSON_GOOD_ORDERS_SQL})
 """
+
+ORDER_ARRIVAL_LATENESS_SQL = f"""
+WITH c AS (
+  SELECT file_name, good,
+         CASE WHEN good THEN CAST(json_extract_string(line, '$.order_timestamp') AS BIGINT) END AS ts
+  FROM ({CLASSIFIED_JSON_LINES_SQL})),
+f AS (
+  SELECT file_name, max(ts) AS file_max, CAST(sum(CASE WHEN good THEN 1 ELSE 0 END) AS BIGINT) AS orders
+  FROM c GROUP BY file_name),
+p AS (
+  SELECT *, max(file_max) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM f)
+SELECT p.file_name, p.orders,
+       CAST(count(*) FILTER (WHERE c.good AND c.ts < p.prior_max) AS BIGINT) AS late_orders,
+       CAST(max(CASE WHEN c.good AND c.ts < p.prior_max THEN floor((p.prior_max - c.ts) / 86400) END) AS BIGINT)
+         AS max_late_days
+FROM p JOIN c ON p.file_name = c.file_name
+GROUP BY p.file_name, p.orders
+"""

@@ -100,3 +100,16 @@ def test_sanitize_columns(spark):
     assert sanitize_columns(df).columns == ["customer_id", "count_of_orders"]
     with pytest.raises(ValueError):
         sanitize_columns(spark.createDataFrame([(1, 2)], "`a b` int, a_b int"))
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 8])
+def test_prefix_max_before_matches_a_running_max(spark, ranges):
+    values = [(f"f{i:03d}", (i * 37) % 23 if i % 7 else None) for i in range(60)]
+    df = spark.createDataFrame(values, "k string, v bigint")
+    got = {r.k: r.prior for r in agg.prefix_max_before(df, "k", "v", "prior", ranges).collect()}
+    best, expected = None, {}
+    for k, v in sorted(values):
+        expected[k] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == expected
