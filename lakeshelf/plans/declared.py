@@ -111,12 +111,10 @@ class DeclaredPipeline:
                        f"PARTITIONED BY (batch_id) COMMENT '{CLEANED_COMMENT}'")
         customers = self.spark.table(self.table("customers"))
         observations: dict[int, Observation] = {}
-        current: list[int] = []
 
-        def transform(batch: DataFrame) -> DataFrame:
-            obs = Observation(VALID_ORDER_RULE)
-            observations[current[-1]] = obs
-            return clean_orders(batch, customers, obs)
+        def transform(batch: DataFrame, batch_id: int) -> DataFrame:
+            observations[batch_id] = Observation(VALID_ORDER_RULE)
+            return clean_orders(batch, customers, observations[batch_id])
 
         def log_counts(batch_id: int) -> None:
             m = observations.pop(batch_id).get
@@ -126,13 +124,8 @@ class DeclaredPipeline:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{self.work_dir}/expectations"))
 
-        write_once = append_each_batch_once(self.spark, name, transform,
-                                            f"{self.work_dir}/checkpoints/cleaned-published", log_counts)
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            current.append(batch_id)
-            write_once(batch, batch_id)
-
+        write = append_each_batch_once(self.spark, name, transform,
+                                       f"{self.work_dir}/checkpoints/cleaned-published", log_counts)
         raw = self.spark.readStream.table(self.table("orders_raw"))
         query = (raw.writeStream.option("checkpointLocation", f"{self.work_dir}/checkpoints/cleaned")
                  .foreachBatch(write).trigger(availableNow=True).start())

@@ -90,7 +90,7 @@ class MultiHop:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.silver} ({SILVER_DDL}) USING parquet "
                        "PARTITIONED BY (batch_id)")
         bronze = self.spark.readStream.table(self.bronze)
-        writer = append_each_batch_once(self.spark, self.silver, lambda batch: enrich_orders(batch, customers),
+        writer = append_each_batch_once(self.spark, self.silver, lambda batch, _: enrich_orders(batch, customers),
                                         f"{self.work_dir}/checkpoints/silver-published")
         query = (bronze.writeStream.option("checkpointLocation", self.checkpoint("silver"))
                  .foreachBatch(writer).trigger(availableNow=True).start())

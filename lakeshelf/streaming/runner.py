@@ -57,11 +57,13 @@ def batch_rows(query: StreamingQuery) -> list[tuple[int, int, str]]:
     return out
 
 
-def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[[DataFrame], DataFrame],
+def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[[DataFrame, int], DataFrame],
                            marker_dir: str, on_published: Callable[[int], None] | None = None
                            ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that transforms each micro-batch and appends it once.
 
+    ``transform(batch, batch_id)`` returns the rows to publish.
+
     The transform runs as an ordinary batch query, so adaptive execution
     applies to it: joins choose broadcast or shuffle from the batch's real
     size and a hot key's partition is split, which a streaming plan cannot
@@ -80,7 +82,7 @@ def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[
         marker = f"{marker_dir}/{batch_id:020d}"
         if fs.exists(marker):
             return
-        rows = transform(batch)
+        rows = transform(batch, batch_id)
         view = unique_name("micro_batch")
         rows.createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in rows.columns)

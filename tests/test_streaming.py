@@ -172,7 +172,7 @@ def test_batch_writer_publishes_each_batch_once(spark):
     db = create_work_database(spark, scratch())
     spark.sql(f"CREATE TABLE {db}.t (k BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)")
     markers = f"{scratch()}/markers"
-    write = append_each_batch_once(spark, f"{db}.t", lambda df: df, markers)
+    write = append_each_batch_once(spark, f"{db}.t", lambda df, _: df, markers)
     rows = spark.range(3).toDF("k")
     write(rows, 0)
     write(rows, 0)
