@@ -16,12 +16,6 @@ def count_non_null_by(df: DataFrame, key: str, value: str, name: str) -> DataFra
     return df.groupBy(key).agg(F.count(value).alias(name))
 
 
-def sum_by(df: DataFrame, keys: list, value, name: str) -> DataFrame:
-    """Sum of ``value`` per group; NULLs are ignored and an all-NULL group gives NULL."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(v).alias(name))
-
-
 def pivot_sum(df: DataFrame, key: str, pivot_col: str, values: list[str], measure: str) -> DataFrame:
     """One row per ``key`` and one column per listed pivot value holding the sum of ``measure``.
 
@@ -34,17 +28,6 @@ def pivot_sum(df: DataFrame, key: str, pivot_col: str, values: list[str], measur
     return df.groupBy(key).agg(*cells)
 
 
-def distinct_values_by(df: DataFrame, key: str, value, name: str) -> DataFrame:
-    """Per ``key``, the sorted array of distinct non-NULL ``value``s.
-
-    ``collect_set`` merges partial sets on the map side, so repeated values
-    never cross the shuffle twice from one task.  Sorting makes the array
-    deterministic; the order carries no meaning.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(key).agg(F.sort_array(F.collect_set(v)).alias(name))
-
-
 def flatten_distinct(arrays) -> Column:
     """Distinct elements over an array of arrays, sorted (NULL kept once, first)."""
     a = F.col(arrays) if isinstance(arrays, str) else arrays

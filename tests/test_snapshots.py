@@ -89,6 +89,13 @@ def test_restore_is_a_new_version_and_leaves_old_ones(spark, staff_dir):
     assert bag(table.read(2)) == RAISED and bag(table.read(3)) == []
 
 
+def test_delete_all_keeps_schema(spark, staff_dir):
+    table = staff.new_staff_table(spark, staff_dir, f"{scratch()}/staff")
+    assert table.delete_all() == 2
+    assert bag(table.read()) == [] and table.read().schema == STAFF
+    assert bag(table.read(1)) == sorted(EMPLOYEES, key=repr)
+
+
 def test_schema_enforced_on_write(spark, staff_dir):
     table = staff.new_staff_table(spark, staff_dir, f"{scratch()}/staff")
     with pytest.raises(SchemaMismatch):
