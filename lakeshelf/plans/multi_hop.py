@@ -28,7 +28,7 @@ from lakeshelf import functions as fx
 from lakeshelf.operators.lookup import lookup_join
 from lakeshelf.plans.customers import profile_names
 from lakeshelf.schemas import ORDERS
-from lakeshelf.session import create_work_database
+from lakeshelf.session import FileSystem, create_work_database
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream, remembered_schema, stamp_arrival
 from lakeshelf.streaming.runner import append_each_batch_once, replace_table_each_batch, run_until_done
@@ -101,13 +101,31 @@ class MultiHop:
         self.spark.catalog.refreshTable(self.silver)
         return self.spark.table(self.silver).drop("batch_id")
 
-    def run_gold(self, timeout_s: float | None = None) -> None:
+    def run_gold(self, timeout_s: float | None = None, state_partitions: int | None = None) -> None:
+        """Update the running sums with new silver rows and replace the gold table.
+
+        The number of state partitions is fixed by the first run's
+        ``spark.sql.shuffle.partitions`` and kept in the checkpoint;
+        ``state_partitions`` chooses it for a new checkpoint (size it for the
+        state customers x days will reach) without changing the session's
+        setting for other work.  It is ignored once the checkpoint exists.
+        """
         tables.create_declared_table(self.spark, self.gold, GOLD_DDL)
         gold = daily_books(self.spark.readStream.table(self.silver))
-        query = (gold.writeStream.outputMode("complete")
-                 .option("checkpointLocation", self.checkpoint("gold"))
-                 .foreachBatch(replace_table_each_batch(self.spark, self.gold))
-                 .trigger(availableNow=True).start())
+        writer = (gold.writeStream.outputMode("complete")
+                  .option("checkpointLocation", self.checkpoint("gold"))
+                  .foreachBatch(replace_table_each_batch(self.spark, self.gold))
+                  .trigger(availableNow=True))
+        fresh = not FileSystem(self.spark, self.work_dir).exists(f"{self.checkpoint('gold')}/offsets")
+        if state_partitions and fresh:
+            previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+            try:
+                query = writer.start()
+            finally:
+                self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+        else:
+            query = writer.start()
         run_until_done(query, timeout_s)
 
     def refresh(self, orders_dir: str, customers: DataFrame, timeout_s: float | None = None) -> DataFrame:

@@ -181,3 +181,24 @@ def test_batch_writer_publishes_each_batch_once(spark):
     write(rows, 0)  # a replay whose marker was never written replaces its own partition
     spark.catalog.refreshTable(f"{db}.t")
     assert bag(spark.table(f"{db}.t").groupBy("batch_id").count()) == [(0, 3), (1, 3)]
+
+
+def test_gold_state_partitions_are_chosen_for_a_new_checkpoint(spark):
+    work = scratch()
+    folder = f"{work}/orders-raw"
+    customers = spark.createDataFrame(CUSTOMER_ROWS, CUSTOMERS)
+    pipeline = multi_hop.MultiHop.create(spark, work)
+    write_wave(spark, WAVE1, folder)
+    pipeline.run_bronze(folder)
+    pipeline.run_silver(customers)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    pipeline.run_gold(state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(os.listdir(f"{work}/checkpoints/gold/state/0")) == ["0", "1", "2", "_metadata"]
+    write_wave(spark, WAVE2, folder)
+    pipeline.run_bronze(folder)
+    pipeline.run_silver(customers)
+    pipeline.run_gold(state_partitions=5)
+    spark.catalog.refreshTable(pipeline.gold)
+    all_orders = spark.createDataFrame(WAVE1 + WAVE2, ORDERS)
+    assert bag(spark.table(pipeline.gold)) == bag(multi_hop.daily_books(multi_hop.enrich_orders(all_orders, customers)))
