@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from lakeshelf import functions as fx
 from lakeshelf.operators.lookup import lookup_join
 from lakeshelf.plans.customers import profile_names
-from lakeshelf.schemas import ORDERS
 from lakeshelf.session import FileSystem, create_work_database
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream, remembered_schema, stamp_arrival

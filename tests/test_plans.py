@@ -3,7 +3,7 @@
 import re
 
 from lakeshelf.plans import customers, orders
-from tests.helpers import data_dir, line
+from tests.helpers import data_dir
 
 
 def plan(df) -> str:
