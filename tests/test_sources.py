@@ -86,6 +86,7 @@ JSON_LINES = [
     ('{"order_id":"9","total":', False),
     ("", False), ("   ", False), ('"just a string"', False), ("[1]", False),
     ('{"books":[null,{"book_id":"B2"}]}', True),
+    ('{"order_id":"10"} trailing', False),
 ]
 
 
