@@ -35,6 +35,7 @@ from lakeshelf.streaming.runner import append_each_batch_once, replace_table_eac
 SILVER_DDL = ("order_id STRING, quantity BIGINT, customer_id STRING, f_name STRING, l_name STRING, "
               "order_timestamp TIMESTAMP, books ARRAY<STRUCT<book_id: STRING, quantity: BIGINT, subtotal: BIGINT>>, "
               "batch_id BIGINT")
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 GOLD_DDL = "customer_id STRING, f_name STRING, l_name STRING, order_date TIMESTAMP, books_count BIGINT"
 
 
@@ -100,14 +101,17 @@ class MultiHop:
         self.spark.catalog.refreshTable(self.silver)
         return self.spark.table(self.silver).drop("batch_id")
 
-    def run_gold(self, timeout_s: float | None = None, state_partitions: int | None = None) -> None:
+    def run_gold(self, timeout_s: float | None = None, state_partitions: int | None = None,
+                 rocksdb_state: bool = False) -> None:
         """Update the running sums with new silver rows and replace the gold table.
 
-        The number of state partitions is fixed by the first run's
-        ``spark.sql.shuffle.partitions`` and kept in the checkpoint;
-        ``state_partitions`` chooses it for a new checkpoint (size it for the
-        state customers x days will reach) without changing the session's
-        setting for other work.  It is ignored once the checkpoint exists.
+        The number of state partitions and the state store are fixed by the
+        first run and kept in the checkpoint.  For a new checkpoint,
+        ``state_partitions`` chooses the partition count (size it for the
+        state customers x days will reach) and ``rocksdb_state`` keeps the
+        state in RocksDB on local disk instead of executor memory, without
+        changing the session's settings for other work.  Both are ignored once
+        the checkpoint exists.
         """
         tables.create_declared_table(self.spark, self.gold, GOLD_DDL)
         gold = daily_books(self.spark.readStream.table(self.silver))
@@ -116,15 +120,22 @@ class MultiHop:
                   .foreachBatch(replace_table_each_batch(self.spark, self.gold))
                   .trigger(availableNow=True))
         fresh = not FileSystem(self.spark, self.work_dir).exists(f"{self.checkpoint('gold')}/offsets")
-        if state_partitions and fresh:
-            previous = self.spark.conf.get("spark.sql.shuffle.partitions")
-            self.spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-            try:
-                query = writer.start()
-            finally:
-                self.spark.conf.set("spark.sql.shuffle.partitions", previous)
-        else:
+        settings = {}
+        if fresh and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if fresh and rocksdb_state:
+            settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        previous = {k: self.spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            self.spark.conf.set(k, v)
+        try:
             query = writer.start()
+        finally:
+            for k, v in previous.items():
+                if v is None:
+                    self.spark.conf.unset(k)
+                else:
+                    self.spark.conf.set(k, v)
         run_until_done(query, timeout_s)
 
     def refresh(self, orders_dir: str, customers: DataFrame, timeout_s: float | None = None) -> DataFrame:

@@ -192,13 +192,15 @@ def test_gold_state_partitions_are_chosen_for_a_new_checkpoint(spark):
     pipeline.run_bronze(folder)
     pipeline.run_silver(customers)
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    pipeline.run_gold(state_partitions=3)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    pipeline.run_gold(state_partitions=3, rocksdb_state=True)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == provider
     assert sorted(os.listdir(f"{work}/checkpoints/gold/state/0")) == ["0", "1", "2", "_metadata"]
     write_wave(spark, WAVE2, folder)
     pipeline.run_bronze(folder)
     pipeline.run_silver(customers)
-    pipeline.run_gold(state_partitions=5)
+    pipeline.run_gold(state_partitions=5, rocksdb_state=True)
     spark.catalog.refreshTable(pipeline.gold)
     all_orders = spark.createDataFrame(WAVE1 + WAVE2, ORDERS)
     assert bag(spark.table(pipeline.gold)) == bag(multi_hop.daily_books(multi_hop.enrich_orders(all_orders, customers)))
