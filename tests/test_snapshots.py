@@ -138,3 +138,18 @@ def test_compact_reduces_files(spark):
     assert before >= 20 and after <= min(before, -(-total // (total // 3)) + 1)
     assert bag(table.read()) == sorted(rows, key=repr)
     assert [r.operation for r in table.history().orderBy("version").collect()][-1] == "OPTIMIZE"
+
+
+def test_zorder_files_cover_small_boxes(spark):
+    # A 64 x 64 grid of (id, salary) keys, written in a scattered order.
+    rows = [(x, f"n{x}-{y}", float(y)) for x in range(64) for y in range(64)]
+    table = VersionedTable.create(spark, f"{scratch()}/t", STAFF)
+    table.append(spark.createDataFrame(rows, STAFF).repartition(8))
+    layout.cluster(table, ["id", "salary"], num_files=16)
+    boxes = (table.read().groupBy(F.col("_metadata.file_path"))
+             .agg(((F.max("id") - F.min("id") + 1) * (F.max("salary") - F.min("salary") + 1)).alias("area"))
+             .collect())
+    assert len(boxes) == 16
+    mean_share = sum(b.area for b in boxes) / len(boxes) / (64 * 64)
+    assert mean_share < 0.25  # a scattered layout would give each file nearly the whole grid
+    assert bag(table.read()) == sorted(rows, key=repr)
