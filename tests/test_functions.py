@@ -79,3 +79,18 @@ def test_array_helpers_never_raise(spark):
     got = df.select(fx.first_line("books")["book_id"].alias("f"), fx.field_of_lines("books", "book_id").alias("ids"),
                     fx.line_sum("books", "subtotal").alias("s"), fx.line_sum("books", "quantity").alias("q")).collect()
     assert [tuple(r) for r in got] == [("B1", ["B1", None], 3, 0), (None, [], 0, 0), (None, None, 0, 0)]
+
+
+def test_profile_struct_agrees_with_key_paths_on_odd_customers(spark, odd):
+    from lakeshelf.plans import customers
+
+    parsed = customers.customer_profile_parse(spark, odd)
+    fields = customers.customer_profile_fields(spark, odd)
+    rows = (customers.customers(spark, odd).select("customer_id", "profile")
+            .where(F.get_json_object("profile", "$").isNotNull())
+            .join(parsed, "customer_id").join(fields, "customer_id").collect())
+    assert rows
+    for r in rows:
+        s = r.profile_struct
+        assert (s.first_name, s.last_name) == (r.first_name, r.last_name)
+        assert (s.address.city if s.address else None, s.address.country if s.address else None) == (r.city, r.country)
