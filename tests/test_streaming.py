@@ -204,3 +204,29 @@ def test_gold_state_partitions_are_chosen_for_a_new_checkpoint(spark):
     spark.catalog.refreshTable(pipeline.gold)
     all_orders = spark.createDataFrame(WAVE1 + WAVE2, ORDERS)
     assert bag(spark.table(pipeline.gold)) == bag(multi_hop.daily_books(multi_hop.enrich_orders(all_orders, customers)))
+
+
+def test_per_batch_join_runs_with_adaptive_execution(spark):
+    from lakeshelf.streaming.runner import append_each_batch_once
+
+    work = scratch()
+    folder = f"{work}/orders-raw"
+    write_wave(spark, WAVE1, folder)
+    customers = spark.createDataFrame(CUSTOMER_ROWS, CUSTOMERS)
+    db = create_work_database(spark, work)
+    spark.sql(f"CREATE TABLE {db}.silver ({multi_hop.SILVER_DDL}) USING parquet PARTITIONED BY (batch_id)")
+    plans = []
+
+    def transform(batch, _):
+        rows = multi_hop.enrich_orders(batch, customers)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    writer = append_each_batch_once(spark, f"{db}.silver", transform, f"{work}/markers")
+    query = (spark.readStream.schema(ORDERS).parquet(folder).writeStream
+             .option("checkpointLocation", f"{work}/ckpt").foreachBatch(writer).trigger(availableNow=True).start())
+    run_until_done(query)
+    assert plans and all(p.startswith("AdaptiveSparkPlan") for p in plans)
+    spark.catalog.refreshTable(f"{db}.silver")
+    assert bag(spark.table(f"{db}.silver").drop("batch_id")) == bag(
+        multi_hop.enrich_orders(spark.createDataFrame(WAVE1, ORDERS), customers))
