@@ -45,7 +45,7 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
         pieces = text.replace("\n", " ").split(" ")
-        missing = list(set(pieces) - self.keys())
+        missing = [piece for piece in set(pieces) if piece not in self]
         if len(self) + len(missing) > REMEMBERED:
             self.clear()
             missing = list(set(pieces))
