@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Weights that features are hashed to.
 BUCKETS = 1 << 16
 #: Rated rows that a model is fitted on at most; beyond it, those with the smallest hashes of their text.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 5_000
 
 _SHAPES = bytes(b if b < 0x80 and not chr(b).isalnum() else ord("0") if chr(b).isdigit() and b < 0x80 else ord("a") for b in range(256))
 _RUN = re.compile(rb"([^\s])\1+")
@@ -61,7 +61,7 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - float(self.weights[index] @ value), -30, 30)))
 
 
-def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, levels: int, ridge: float = 1e-4, steps: int = 300) -> GradeModel:
+def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, levels: int, ridge: float = 1e-4, steps: int = 150) -> GradeModel:
     """Fit weights and thresholds to hashed rows with Adam steps on the whole sample.
 
     The loss sums, over the thresholds, how badly the model tells texts above it

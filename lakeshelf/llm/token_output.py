@@ -9,8 +9,10 @@ Spark commits them whole, also when executors are lost or tasks run twice.
 from __future__ import annotations
 
 import os
+import struct
 import sys
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,25 @@ from lakeshelf.llm.simple8b import Packed, pack, unpack
 #: Ids per chunk; a longer text is a chunk of its own.
 CHUNK = 1 << 18
 #: Words whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
 
 _CHUNKS = """shard int, chunk int, before long, size long, doc_ids array<long>, lengths array<long>,
     words binary, starts binary, escapes binary"""
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write for bytes: printable Latin-1 as it is, others from U+0100 on."""
+    plain = {b for b in range(256) if chr(b).isprintable() and b != 0x20}
+    return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+
 class WordEncoder(dict):
     """Ids by piece of text without blanks, as bytes; each piece is encoded once while it is remembered.
 
-    Tokenizers that drop white space encode such pieces independently of each other.
+    Tokenizers that drop white space encode such pieces independently of each
+    other.  Where they also lower case and take runs of letters by themselves, a
+    word and the commas or full stops after it are looked up separately, and new
+    words go straight to the vocabulary's merges.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -41,6 +52,31 @@ class WordEncoder(dict):
 
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        steps = str(self.tokenizer.normalizer) + str(self.tokenizer.pre_tokenizer)
+        self.by_letters = all(s in steps for s in ("Lowercase()", "|[\\p{L}]+|", "ByteLevel(add_prefix_space=False"))
+        self.letters = _byte_letters()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word of letters only."""
+        known = self.get(word)
+        if known is None:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            known = self[word] = struct.pack(f"<{len(merged := self.tokenizer.model.tokenize(letters))}I", *[token.id for token in merged])
+        return known
+
+    def _learn(self, pieces: list[str]) -> None:
+        rest = []
+        for piece in pieces:
+            word = piece.rstrip(",.")
+            marks = piece[len(word):]
+            lower = word.lower()
+            # A capital sigma's lower case depends on its neighbours in Python only.
+            if self.by_letters and marks in self and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+                self[piece] = self._word(lower) + self[marks]
+            else:
+                rest.append(piece)
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self[piece] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
@@ -49,8 +85,9 @@ class WordEncoder(dict):
         if len(self) + len(missing) > REMEMBERED:
             self.clear()
             missing = list(set(pieces))
-        for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
+        if missing:
+            self._learn([mark for mark in ("", ",", ".") if mark not in self])
+            self._learn(missing)
         return b"".join(map(self.__getitem__, pieces))
 
 

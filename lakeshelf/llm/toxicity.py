@@ -37,7 +37,7 @@ IDENTITY_TERMS: dict[str, tuple[str, ...]] = {
 }
 
 #: Labelled rows that a model is fitted on at most; beyond it, those with the smallest hashes of their text.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 10_000
 #: Lengths in bytes of the word openings that count as features beside whole words.
 OPENINGS = (3, 4, 5, 6, 7, 8)
 #: Words whose features a worker remembers.
@@ -101,19 +101,19 @@ class _Rows:
         return np.bincount(self.column, values[self.row], self.shape[1])
 
 
-def _telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: float = 3.0) -> np.ndarray:
-    """Features whose share among toxic rows differs from chance by ``least`` standard errors."""
+def _telling_features(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Features whose share among toxic rows differs from chance by more than the largest of so many chance differences."""
     flat = np.concatenate([*rows, np.zeros(0, np.uint32)])
     features, number = np.unique(flat, return_inverse=True)
     label = np.repeat(toxic, [len(r) for r in rows])
     count, hits = np.bincount(number), np.bincount(number, label)
     rate = toxic.mean()
     z = (hits - count * rate) / np.sqrt(count * rate * (1 - rate) + 1e-9)
-    return features[(np.abs(z) >= least) & (count >= 3)]
+    return features[(np.abs(z) >= np.sqrt(2 * np.log(len(features) + 1))) & (count >= 3)]
 
 
 def fit_rows(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.ndarray,
-             fairness: float = 1.0, ridge: float = 0.002, steps: int = 2000) -> ToxicityModel:
+             fairness: float = 1.0, ridge: float = 0.002, steps: int = 1000) -> ToxicityModel:
     """Fit weights to hashed rows by accelerated gradient descent.
 
     ``fairness`` weighs the mean squared score change (in log-odds) between a
