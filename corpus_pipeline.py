@@ -14,30 +14,44 @@ from lakeshelf.llm import decontamination, mixing, near_duplicates, queries, tok
 from lakeshelf.session import new_work_dir, read_input
 
 
+def _renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with columns ``_0``, ``_1``, ..., which no operator's own columns clash with, and these by name."""
+    names = {name: f"_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(own).alias(name) for name, own in names.items()))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that a model of the ``toxic`` labels rejects."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, data_dir), into="_toxicity")
-    return scored.where(F.col("_toxicity") < queries.TOXIC_FROM).drop("_toxicity")
+    rows, names = _renamed(docs)
+    scored = toxicity.score(rows, queries.toxicity_model(spark, data_dir), text=names["text"])
+    return _restored(scored.where(F.col("toxicity") < queries.TOXIC_FROM), names)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one text of each group of near-duplicates, and one row of each that repeats id and text."""
-    first = near_duplicates.near_duplicates(docs).where("first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return (keyed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
-            .dropDuplicates(["doc_id", "text_key"]).select(*docs.columns))
+    rows, names = _renamed(docs)
+    first = near_duplicates.near_duplicates(docs).where("first").select("doc_id", "text_key").distinct()
+    same = F.col(names["doc_id"]).eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    kept = rows.withColumn("key", F.xxhash64(names["text"])).join(first, same).dropDuplicates([names["doc_id"], "key"])
+    return _restored(kept, names)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that repeat ten words in a row of a benchmark item."""
-    found = decontamination.find_benchmark(docs, read_input(spark, data_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    rows, names = _renamed(docs)
+    found = decontamination.find_benchmark(rows, read_input(spark, data_dir, "benchmark"), text=names["text"])
+    return _restored(found.where("n_hit = 0"), names)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out texts so that sources have their weights in the mix."""
-    return (mixing.repeated(mixing.mix(docs, queries.SOURCE_WEIGHTS))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    rows, names = _renamed(docs)
+    mix = mixing.mix(rows, queries.SOURCE_WEIGHTS, key=names["doc_id"], text=names["text"], source=names["source"])
+    return _restored(mixing.repeated(mix, names["text"]), names).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -68,6 +68,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epo
 
     ``weights`` go to the sources in turn (see :func:`cycled_weights`).  Null is
     a source of its own, after the others; texts without words take nothing.
+    Columns of ``docs`` with the names of the new ones are replaced.
     The same rows and seed give the same mix, however the rows are partitioned.
     """
     spark = docs.sparkSession
@@ -93,7 +94,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epo
     again = (F.when(F.col("_slot") < F.col("_cut"), F.col("size"))
              .when(F.col("_slot") == F.col("_cut"), F.least(F.col("size"), F.floor(F.col("size") * F.col("_part") + even)))
              .otherwise(0))
-    return (docs.withColumn("size", word_count(F.col(text))).withColumn("_slot", _slot(F.col(key), seed))
+    return (docs.drop("source_size", "target", "taken").withColumn("size", word_count(F.col(text))).withColumn("_slot", _slot(F.col(key), seed))
             .join(spark.read.parquet(f"{folder}/targets"), F.col(source).eqNullSafe(F.col("_source")))
             .withColumn("taken", (F.col("size") * F.col("whole") + again).cast("long"))
             .drop("_slot", "_source", "_cut", "_part", "whole"))
