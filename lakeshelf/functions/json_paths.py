@@ -4,6 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_complete_json(text: Column) -> Column:
+    """Whether text is exactly one JSON value, with nothing before or after it.
+
+    Spark's parser stops after the first value, so the text is read as the
+    first of two array elements: anything left over breaks the array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", strict)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
+
+
 def json_field(text, *keys: str) -> Column:
     """The value at a key path of JSON text, e.g. ``json_field("profile", "address", "country")``.
 
@@ -12,7 +23,7 @@ def json_field(text, *keys: str) -> Column:
     JSON gives NULL.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.get_json_object(col, "$." + ".".join(keys))
+    return F.when(is_complete_json(col), F.get_json_object(col, "$." + ".".join(keys)))
 
 
 def parse_json_text(text, sample: str) -> Column:
@@ -22,4 +33,5 @@ def parse_json_text(text, sample: str) -> Column:
     not valid JSON gives a struct of NULLs; NULL text gives NULL.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, F.schema_of_json(F.lit(sample)))
+    readable = F.when(col.isNull() | is_complete_json(col), col).otherwise("{}")
+    return F.from_json(readable, F.schema_of_json(F.lit(sample)))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.session import new_work_dir
+
 
 def count_non_null_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Per distinct ``key`` (NULL is one group), the number of non-NULL ``value``s."""
@@ -74,8 +76,12 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     and a window inside each range finishes the scan.  No task holds more
     than one range, and only ``ranges`` rows are broadcast.
     """
-    n = ranges or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    parted = df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id())
+    spark = df.sparkSession
+    n = ranges or max(1, spark.sparkContext.defaultParallelism)
+    # Written once, so that both uses below see the same range numbers.
+    path = new_work_dir(spark, "ranges")
+    df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    parted = spark.read.parquet(path)
     per_range = parted.groupBy("__range").agg(F.max(value_col).alias("__range_max"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select("__range", F.max("__range_max").over(before).alias("__carry"))

@@ -29,19 +29,23 @@ def delete_where(df: DataFrame, predicate: Column | None = None) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def merge_insert(target: DataFrame, source: DataFrame, keys: list[str], condition: Column | None = None) -> DataFrame:
-    """``MERGE ... WHEN NOT MATCHED [AND condition] THEN INSERT *`` as an anti join.
+def rows_to_insert(target: DataFrame, source: DataFrame, keys: list[str], condition: Column | None = None) -> DataFrame:
+    """The rows that ``MERGE ... WHEN NOT MATCHED [AND condition] THEN INSERT *`` adds, by an anti join.
 
-    Source rows passing ``condition`` whose key matches no target row are
-    appended by name; a NULL key never matches, so such rows are always
-    inserted, and unmatched duplicates are all inserted.  Only the target's
-    distinct keys are shuffled against the source.
+    These are the source rows passing ``condition`` whose key matches no target
+    row, with the target's columns; a NULL key never matches, so such rows are
+    always inserted, and unmatched duplicates are all inserted.  Only the
+    target's distinct keys are shuffled against the source.
     """
     src = source if condition is None else source.where(F.coalesce(condition, F.lit(False)))
     target_keys = target.select(*[F.col(k).alias(f"__target_{i}") for i, k in enumerate(keys)]).distinct()
     matched = [F.col(k) == F.col(f"__target_{i}") for i, k in enumerate(keys)]
-    inserted = src.join(target_keys, on=matched, how="left_anti")
-    return target.unionByName(inserted.select(*target.columns))
+    return src.join(target_keys, on=matched, how="left_anti").select(*target.columns)
+
+
+def merge_insert(target: DataFrame, source: DataFrame, keys: list[str], condition: Column | None = None) -> DataFrame:
+    """The target with the rows of :func:`rows_to_insert` added."""
+    return target.unionByName(rows_to_insert(target, source, keys, condition))
 
 
 def latest_change_per_key(changes: DataFrame, key: str, order_cols: list[Column], value_cols: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.operators.mutations import apply_changes, merge_insert
+from lakeshelf.operators.mutations import apply_changes, rows_to_insert
 from lakeshelf.plans.snapshots import VersionedTable
 from lakeshelf.schemas import BOOKS
 from lakeshelf.session import FileSystem, create_work_database, new_work_dir, read_input, unique_name
@@ -83,11 +83,10 @@ def books_external_table(spark: SparkSession, data_dir: str, location: str | Non
 def merge_new_books(target: VersionedTable, source: DataFrame) -> int:
     """Insert Computer Science source books whose (book_id, title) the table lacks.
 
-    Written as the table's next version; its history shows the rows added.
+    Only the new rows are written, as the table's next version.
     """
-    current = target.read()
-    merged = merge_insert(current, source, ["book_id", "title"], F.col("category") == F.lit(COMPUTER_SCIENCE))
-    return target.overwrite(merged, "MERGE")
+    new = rows_to_insert(target.read(), source, ["book_id", "title"], F.col("category") == F.lit(COMPUTER_SCIENCE))
+    return target.append(new, "MERGE")
 
 
 def books_cdc(catalog_df: DataFrame, changes: DataFrame) -> DataFrame:

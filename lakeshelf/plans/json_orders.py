@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.operators.aggregates import prefix_max_before
+from lakeshelf.plans.order_counts import start_order_counts
 from lakeshelf.schemas import ORDERS
 from lakeshelf.session import create_work_database, new_work_dir, read_input
 from lakeshelf.sources import json_lines, tables
-from lakeshelf.streaming.runner import run_until_done
+from lakeshelf.streaming.runner import drain_and_stop, run_until_done
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -100,7 +101,11 @@ def append_nested_orders(spark: SparkSession, table: str, new_rows: DataFrame) -
 
 
 def orders_nested_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders table after appending the good records of the JSON order lines."""
+    """The orders table after appending the good records of the JSON order lines.
+
+    The orders are appended while a stream counts the table's orders per
+    customer; it takes them up as they come and is then stopped.
+    """
     work = new_work_dir(spark, "orders-append")
     db = create_work_database(spark, work)
     name = f"{db}.orders"
@@ -109,7 +114,10 @@ def orders_nested_append(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = good.select(
         "order_id", "order_timestamp", "customer_id", "quantity", "total",
         F.transform("books", lambda x: F.struct(x["book_id"], x["quantity"], x["subtotal"])).alias("books"))
+    counts = start_order_counts(spark, name, f"{db}.order_counts", f"{work}/checkpoints/order-counts", "1 second")
+    counts.processAllAvailable()
     append_nested_orders(spark, name, new_rows)
+    drain_and_stop(counts)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -91,7 +91,7 @@ class MultiHop:
                        "PARTITIONED BY (batch_id)")
         bronze = self.spark.readStream.table(self.bronze)
         writer = append_each_batch_once(self.spark, self.silver, lambda batch, _: enrich_orders(batch, customers),
-                                        f"{self.work_dir}/checkpoints/silver-published")
+                                        self._silver_markers)
         query = (bronze.writeStream.option("checkpointLocation", self.checkpoint("silver"))
                  .foreachBatch(writer).trigger(availableNow=True).start())
         run_until_done(query, timeout_s)
@@ -101,6 +101,21 @@ class MultiHop:
         self.spark.catalog.refreshTable(self.silver)
         return self.spark.table(self.silver).drop("batch_id")
 
+    def _refuse_unfinished_silver(self) -> None:
+        """Raise while a silver batch was written but not marked as published.
+
+        The next silver run writes that batch again; rows read from the first
+        attempt would count twice.
+        """
+        published = {int(name) for name in FileSystem(self.spark, self.work_dir).list_names(self._silver_markers)}
+        written = {int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.silver}").collect()}
+        if written - published:
+            raise RuntimeError(f"silver batches {sorted(written - published)} are unfinished; run the silver layer first")
+
+    @property
+    def _silver_markers(self) -> str:
+        return f"{self.work_dir}/checkpoints/silver-published"
+
     def run_gold(self, timeout_s: float | None = None, state_partitions: int | None = None,
                  rocksdb_state: bool = False) -> None:
         """Update the running sums with new silver rows and replace the gold table.
@@ -113,6 +128,7 @@ class MultiHop:
         changing the session's settings for other work.  Both are ignored once
         the checkpoint exists.
         """
+        self._refuse_unfinished_silver()
         tables.create_declared_table(self.spark, self.gold, GOLD_DDL)
         gold = daily_books(self.spark.readStream.table(self.silver))
         writer = (gold.writeStream.outputMode("complete")

@@ -197,8 +197,12 @@ def orders_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_by_quantity(df: DataFrame) -> DataFrame:
     """All rows in ascending quantity, NULL first.  On an unaggregated stream
-    Spark refuses this sort when the query starts."""
-    return df.orderBy(F.col("quantity").asc_nulls_first())
+    Spark refuses this sort when the query starts.
+
+    A hash of the row orders rows of equal quantity, so that the most common
+    quantity is sorted by many tasks.
+    """
+    return df.orderBy(F.col("quantity").asc_nulls_first(), F.xxhash64(*df.columns))
 
 
 def orders_sorted_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,6 +234,8 @@ class VersionedTable:
         """
         entries = self._readable_entries()
         parts = []
+        if entries and entries[0]["version"] == 0:  # created from nothing
+            entries = [{**entries[0], "segments": []}, *entries]
         for prev, cur in zip(entries, entries[1:]):
             added = [s for s in cur["segments"] if s not in prev["segments"]]
             dropped = [s for s in prev["segments"] if s not in cur["segments"]]
@@ -274,6 +276,17 @@ class VersionedTable:
                                      for c in ("num_files", "size_in_bytes", "num_rows")]))
 
     # ------------------------------------------------------------ retention
+    def expired_segments(self) -> list[str]:
+        """Folders that only removed versions list and that are still on storage.
+
+        :meth:`vacuum` deletes folders written by the same run; those of earlier
+        runs stay until the storage's owner deletes what this returns.
+        """
+        removed = self._removed()
+        listed = {s for e in self._readable_entries() for s in e["segments"]}
+        expired = {s for e in self._entries() if e["version"] in removed for s in e["segments"]} - listed
+        return sorted(s for s in expired if self.fs.exists(s))
+
     def vacuum(self, retain_hours: float = DEFAULT_RETAIN_HOURS, force: bool = False,
                now: datetime | None = None) -> DataFrame:
         """Remove versions superseded more than ``retain_hours`` ago.
@@ -282,7 +295,8 @@ class VersionedTable:
         default raises unless ``force`` is set, and then nothing is removed.
         Segments no surviving version lists are deleted when this table
         object wrote them in this run; older ones are left for the storage
-        owner, but their versions can no longer be read either way.
+        owner (see :meth:`expired_segments`), but their versions can no longer
+        be read either way.
         Returns the surviving version numbers.
         """
         if retain_hours < DEFAULT_RETAIN_HOURS and not force:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshelf.functions.json_paths import is_complete_json
+
 CORRUPT = "_corrupt_record"
 
 
@@ -27,9 +29,7 @@ def classify_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line
     """Add ``_record`` (the parsed struct) and ``_good`` (true for a loadable line)."""
     line = F.col(line_col)
     record = parsed_line(line, schema)
-    # The parser stops after the first complete object, so text after it is
-    # caught by requiring the line to end with the object's closing brace.
-    good = (line.isNotNull() & line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$")
+    good = (line.isNotNull() & line.rlike(r"^\s*\{") & is_complete_json(line)
             & record.isNotNull() & record[CORRUPT].isNull())
     return lines.withColumn("_record", record).withColumn("_good", F.coalesce(good, F.lit(False)))
 
