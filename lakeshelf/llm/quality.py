@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 #: Weights that features are hashed to.
 BUCKETS = 1 << 16
-#: Rated rows that a model is fitted on at most; beyond it, those with the smallest hashes of their text.
+#: About how many rated rows a model is fitted on at most.
 MAX_TRAINING_ROWS = 5_000
 
 _SHAPES = bytes(b if b < 0x80 and not chr(b).isalnum() else ord("0") if chr(b).isdigit() and b < 0x80 else ord("a") for b in range(256))
@@ -84,15 +84,18 @@ def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, leve
     return GradeModel(state[:BUCKETS], state[BUCKETS:])
 
 
-def fit(rated: DataFrame, levels: int, max_rows: int = MAX_TRAINING_ROWS) -> GradeModel:
-    """Fit a model to rows of ``text`` and ``grade`` (0 to ``levels`` - 1; other rows are left out)."""
+def fit(rated: DataFrame, levels: int) -> GradeModel:
+    """Fit a model to rows of ``text`` and ``grade`` (0 to ``levels`` - 1; other rows are left out).
+
+    The driver holds the features of all rows, so pass a bounded sample, as
+    :func:`lakeshelf.llm.sampling.labelled_texts` gives it.
+    """
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(t) for t in batch["text"]]
             yield pd.DataFrame({"grade": batch["grade"], "at": [a.tobytes() for a, _ in found], "value": [v.tobytes() for _, v in found]})
 
     rows = (rated.select("text", F.col("grade").cast("int").alias("grade")).where(F.col("grade").between(0, levels - 1))
-            .orderBy(F.xxhash64("text"), "grade").limit(max_rows)
             .mapInPandas(extract, "grade int, at binary, value binary").toPandas())
     hashed = [(np.frombuffer(a, np.int32), np.frombuffer(v, np.float32)) for a, v in zip(rows["at"], rows["value"])]
     return fit_rows(hashed, rows["grade"].to_numpy(), levels)

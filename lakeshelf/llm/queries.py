@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import archives, chat, decontamination, mixing, near_duplicates, quality, token_output, top_k, toxicity, url_rules
+from lakeshelf.llm import archives, chat, decontamination, mixing, near_duplicates, quality, sampling, token_output, top_k, toxicity, url_rules
 from lakeshelf.session import new_work_dir, read_input
 
 #: Share of the mix that each source gets, in turn over the sources' names.
@@ -42,9 +42,9 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """A model of the ``toxic`` labels of all documents that are not held out."""
-    labels = read_input(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic").dropDuplicates()
-    return toxicity.fit(read_input(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """A model of the ``toxic`` labels of documents that are not held out."""
+    labels = read_input(spark, data_dir, "labels").where(~held_out()).where("toxic is not null").select("doc_id", "toxic")
+    return toxicity.fit(sampling.labelled_texts(read_input(spark, data_dir, "documents"), labels, toxicity.MAX_TRAINING_ROWS))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
     rated = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    labels = read_input(spark, data_dir, "labels").where("quality is not null").where(~held_out()).select("doc_id", rated.alias("grade")).dropDuplicates()
-    model = quality.fit(docs.join(labels, "doc_id"), levels=3)
+    labels = read_input(spark, data_dir, "labels").where("quality is not null").where(~held_out()).select("doc_id", rated.alias("grade"))
+    model = quality.fit(sampling.labelled_texts(docs, labels, quality.MAX_TRAINING_ROWS), levels=3)
     usable = F.col("tails")[0]
     return quality.grade(docs, model).select("doc_id", "expected_grade", usable.alias("usable"), (usable >= 0.5).alias("kept"))

@@ -36,8 +36,8 @@ IDENTITY_TERMS: dict[str, tuple[str, ...]] = {
     "geschlecht": ("frauen", "männer"),
 }
 
-#: Labelled rows that a model is fitted on at most; beyond it, those with the smallest hashes of their text.
-MAX_TRAINING_ROWS = 10_000
+#: About how many labelled rows a model is fitted on at most.
+MAX_TRAINING_ROWS = 5_000
 #: Lengths in bytes of the word openings that count as features beside whole words.
 OPENINGS = (3, 4, 5, 6, 7, 8)
 #: Words whose features a worker remembers.
@@ -148,14 +148,13 @@ def fit_rows(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic
     return ToxicityModel(dict(zip(vocabulary.tolist(), w.tolist())), b)
 
 
-def fit(labelled: DataFrame, identity_terms: dict[str, tuple[str, ...]] | None = None,
-        max_rows: int = MAX_TRAINING_ROWS, fairness: float = 1.0) -> ToxicityModel:
+def fit(labelled: DataFrame, identity_terms: dict[str, tuple[str, ...]] | None = None, fairness: float = 1.0) -> ToxicityModel:
     """Fit a model to rows of ``text`` and ``toxic`` (0 or 1; rows with another value are left out).
 
-    At most ``max_rows`` rows are used: those with the smallest hashes of their text.
+    The driver holds the features of all rows, so pass a bounded sample, as
+    :func:`lakeshelf.llm.sampling.labelled_texts` gives it.
     """
     rows = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-            .orderBy(F.xxhash64("text"), "toxic").limit(max_rows)
             .mapInPandas(_training_features(identity_terms or IDENTITY_TERMS), "toxic int, features binary, swapped binary")
             .toPandas())
     arrays = [[None if v is None else np.frombuffer(v, np.uint32) for v in rows[c]] for c in ("features", "swapped")]
