@@ -34,10 +34,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one text of each group of near-duplicates, and one row of each that repeats id and text."""
     rows, names = _renamed(docs)
-    first = near_duplicates.near_duplicates(docs).where("first").select("doc_id", "text_key").distinct()
-    same = F.col(names["doc_id"]).eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
-    kept = rows.withColumn("key", F.xxhash64(names["text"])).join(first, same).dropDuplicates([names["doc_id"], "key"])
-    return _restored(kept, names)
+    # Both keys are never null, so joining and dropping repeated rows share one exchange of the texts.
+    groups = near_duplicates.near_duplicates(docs).where("first")
+    first = groups.select(F.xxhash64("doc_id").alias("id_key"), "text_key").distinct()
+    keyed = rows.withColumns({"id_key": F.xxhash64(names["doc_id"]), "text_key": F.xxhash64(names["text"])})
+    return _restored(keyed.join(first, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"]), names)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
