@@ -94,3 +94,15 @@ def test_profile_struct_agrees_with_key_paths_on_odd_customers(spark, odd):
         s = r.profile_struct
         assert (s.first_name, s.last_name) == (r.first_name, r.last_name)
         assert (s.address.city if s.address else None, s.address.country if s.address else None) == (r.city, r.country)
+
+
+def test_only_complete_json_counts(spark):
+    """Deliberately broken lines, made up for the test."""
+    from lakeshelf.schemas import ORDERS
+    from lakeshelf.sources.json_lines import classify_lines
+
+    broken = ['{"order_id":"1"}{"order_id":"2"}', '{"order_id":"1"} junk}', '{"order_id":"1"}}', "{'order_id':'1'}"]
+    lines = spark.createDataFrame([(t,) for t in [*broken, ' {"order_id":"1"} ']], "line string")
+    assert [r._good for r in classify_lines(lines, ORDERS).collect()] == [False] * 4 + [True]
+    names = spark.createDataFrame([('{"a":"A"} junk',), ('{"a":"A"}',)], "p string").select(fx.json_field("p", "a").alias("a"))
+    assert [r.a for r in names.collect()] == [None, "A"]

@@ -113,3 +113,16 @@ def test_prefix_max_before_matches_a_running_max(spark, ranges):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_prefix_max_without_exchange_reuse_and_with_more_columns(spark):
+    df = spark.range(10_000).select(F.format_string("%05d", "id").alias("k"), F.pmod(F.xxhash64("id"), F.lit(10**9)).alias("v"), F.lit("x").alias("more"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = sorted(agg.prefix_max_before(df, "k", "v", "prior").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    most = None
+    for row in rows:
+        assert row.prior == most
+        most = row.v if most is None else max(most, row.v)
