@@ -23,7 +23,7 @@ from lakeshelf import functions as fx
 from lakeshelf.operators.lookup import lookup_join
 from lakeshelf.operators.quality import expect_or_drop
 from lakeshelf.plans.customers import profile_names
-from lakeshelf.schemas import ORDERS_RAW_COLUMNS, ORDERS_RAW_DDL
+from lakeshelf.schemas import ORDERS_RAW_DDL
 from lakeshelf.session import create_work_database, read_input
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream
@@ -65,10 +65,16 @@ def daily_books_for_country(cleaned: DataFrame, country: str) -> DataFrame:
 
 
 def all_country_daily_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily books per customer for every country at once, from the cleaned orders."""
-    raw = read_input(spark, data_dir, "book_orders").select(*ORDERS_RAW_COLUMNS)
-    customers = read_input(spark, data_dir, "customer_feed")
-    return daily_books_by_country(clean_orders(raw, customers))
+    """Daily books per customer for every country at once, of orders with an id.
+
+    Orders are summed per customer and day before names and countries are
+    looked up, so the join moves one row per customer and day.
+    """
+    orders = read_input(spark, data_dir, "book_orders").where("order_id IS NOT NULL")
+    day = fx.utc_midnight_of_epoch("order_timestamp").alias("order_timestamp")
+    days = orders.groupBy("customer_id", day).agg(F.sum("quantity").alias("quantity"))
+    names = profile_names(read_input(spark, data_dir, "customer_feed"), with_country=True)
+    return daily_books_by_country(lookup_join(days, names, "customer_id", "left"))
 
 
 @dataclass

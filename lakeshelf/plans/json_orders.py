@@ -35,15 +35,15 @@ def ingest_json_orders(spark: SparkSession, json_dir: str, orders_path: str, qua
     lines = json_lines.read_line_files(spark, json_dir, stream=True, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        placed = json_lines.place_lines(batch).persist()
         try:
-            good, bad = split_lines(batch)
+            good, bad = split_lines(json_lines.number_lines(placed))
             for rows, path in ((good, orders_path), (bad, quarantine_path)):
                 (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(path))
         finally:
-            batch.unpersist()
+            placed.unpersist()
 
     query = (lines.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(write).trigger(availableNow=True).start())

@@ -98,6 +98,16 @@ def customer_unique_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.select("customer_id", "before_flatten", agg.flatten_distinct("before_flatten").alias("after_flatten"))
 
 
+def customer_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer and distinct book of their orders, with its order lines and copies.
+
+    The same facts as the distinct books of :func:`customer_unique_books`, in
+    rows that stay small however much one customer orders.
+    """
+    lines = order_lines(orders(spark, data_dir), "customer_id", "order_id")
+    return lines.groupBy("customer_id", "book_id").agg(F.count(F.lit(1)).alias("order_lines"), F.sum("quantity").alias("copies"))
+
+
 def multi_copy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with at least one line of two or more copies, with those lines."""
     o = orders(spark, data_dir)
@@ -322,6 +332,11 @@ CUSTOMER_BOOK_PIVOT_SQL = (
     + f" FROM {_LINES} GROUP BY customer_id"
 )
 
+CUSTOMER_BOOKS_SQL = f"""
+SELECT customer_id, b.book_id AS book_id, count(*) AS order_lines, CAST(sum(b.quantity) AS BIGINT) AS copies
+FROM {_LINES} GROUP BY ALL
+"""
+
 MULTI_COPY_ORDERS_SQL = """
 SELECT order_id, books, list_filter(books, lambda x: x.quantity >= 2) AS mutilplecopies
 FROM book_orders WHERE len(list_filter(books, lambda x: x.quantity >= 2)) > 0

@@ -1,11 +1,13 @@
 """Numbered versions of a Parquet table: time travel, restore, history and retention.
 
-A versioned table is a folder with two parts:
+A versioned table is a folder with these parts:
 
 * ``data/<segment>/``  -- immutable Parquet folders, each written once by one job;
 * ``_log/<version>.json`` -- one small JSON entry per version: when it was
   written, the operation, the table schema and the list of segments whose
-  rows make up the version.
+  rows make up the version;
+* ``_counts/*.json`` -- row counts of versions that :meth:`VersionedTable.history`
+  has reported.
 
 An overwrite writes one new segment and lists only it; an append lists the
 previous segments plus the new one, so appending costs only the new rows; a
@@ -222,47 +224,64 @@ class VersionedTable:
                                              "segment STRING, segment_id STRING")
         return files.join(located, "segment_id").select("segment", "file", "size", "rows")
 
-    def history(self) -> DataFrame:
-        """One row per readable version: operation, rows, and rows added and
-        removed against the version before, compared as bags of whole rows
-        (NULLs equal).
+    def _saved_counts(self) -> dict[int, list[int]]:
+        """Rows, rows added and rows removed of the versions that were counted before."""
+        folder = f"{self.path}/_counts"
+        found = (json.loads(self.fs.read_text(f"{folder}/{name}")) for name in self.fs.list_names(folder) if name.endswith(".json"))
+        return {int(version): counts for saved in found for version, counts in saved.items()}
 
-        Segments listed by both adjacent versions cancel out of the
-        difference, so only the segments that changed are read: an append
-        reads just the new rows.  The difference is a signed count per
-        distinct row, one grouping for all versions.
+    def _count_versions(self, steps: list[tuple[dict, dict]]) -> dict[int, list[int]]:
+        """Count each entry's rows, and those added and removed since the entry before it.
+
+        Segments that both list cancel out, so only changed ones are compared: a
+        signed count per distinct row, one grouping for all versions.
         """
-        entries = self._readable_entries()
         parts = []
-        if entries and entries[0]["version"] == 0:  # created from nothing
-            entries = [{**entries[0], "segments": []}, *entries]
-        for prev, cur in zip(entries, entries[1:]):
-            added = [s for s in cur["segments"] if s not in prev["segments"]]
-            dropped = [s for s in prev["segments"] if s not in cur["segments"]]
-            cur_schema = T.StructType.fromJson(json.loads(cur["schema"]))
-            prev_schema = T.StructType.fromJson(json.loads(prev["schema"]))
-            if added:
-                parts.append(self._segment_rows(added, cur_schema, cur["version"], 1))
-            if dropped:
-                parts.append(self._segment_rows(dropped, prev_schema, cur["version"], -1))
-        stats = self._file_stats().groupBy("segment").agg(F.sum("rows").alias("rows"))
-        sizes = (self._version_segments().join(stats, "segment", "left")
-                 .groupBy("version").agg(F.sum(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("num_rows")))
-        meta = self._versions_frame().join(sizes, "version", "left")
+        for prev, cur in steps:
+            for entry, other, sign in ((cur, prev, 1), (prev, cur, -1)):
+                changed = [s for s in entry["segments"] if s not in other["segments"]]
+                if changed:
+                    schema = T.StructType.fromJson(json.loads(entry["schema"]))
+                    parts.append(self._segment_rows(changed, schema, cur["version"], sign))
+        stats = self._segment_sizes(sorted({s for _, cur in steps for s in cur["segments"]}))
+        counts = {cur["version"]: [sum(stats.get(s, 0) for s in cur["segments"]), 0, 0] for _, cur in steps}
         if parts:
             rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
             cols = [c for c in rows.columns if c not in ("_version", "_sign")]
             net = rows.groupBy("_version", *cols).agg(F.sum("_sign").alias("_net"))
-            changes = net.groupBy(F.col("_version").alias("version")).agg(
-                F.sum(F.greatest(F.col("_net"), F.lit(0))).cast("bigint").alias("rows_added"),
-                F.sum(F.greatest(-F.col("_net"), F.lit(0))).cast("bigint").alias("rows_removed"))
-            meta = meta.join(changes, "version", "left")
-        else:
-            meta = meta.withColumn("rows_added", F.lit(None).cast("bigint")).withColumn(
-                "rows_removed", F.lit(None).cast("bigint"))
-        return meta.select("version", "changed_at", "operation",
-                           *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
-                             for c in ("num_rows", "rows_added", "rows_removed")])
+            changes = net.groupBy("_version").agg(F.sum(F.greatest("_net", F.lit(0))), F.sum(F.greatest(-F.col("_net"), F.lit(0))))
+            for version, added, removed in changes.collect():
+                counts[version][1:] = [added, removed]
+        return counts
+
+    def _segment_sizes(self, segments: list[str]) -> dict[str, int]:
+        """Rows per segment, from a scan without data columns."""
+        if not segments:
+            return {}
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        rows = self.spark.read.parquet(*segments).groupBy(folder).count().collect()
+        # Segment folders have unique names.
+        by_name = {name: count for name, count in rows}
+        return {s: by_name.get(s.rsplit("/", 1)[-1], 0) for s in segments}
+
+    def history(self) -> DataFrame:
+        """One row per readable version: operation, rows, and rows added and
+        removed against the version before, compared as bags of whole rows
+        (NULLs equal).
+
+        A version is counted by the first call after it was written; the counts
+        are saved beside the log, so later calls read no old data.
+        """
+        entries, counts = self._readable_entries(), self._saved_counts()
+        before = [{**entries[0], "segments": []} if entries[0]["version"] == 0 else entries[0], *entries] if entries else []
+        new = [(prev, cur) for prev, cur in zip(before, entries) if cur["version"] not in counts]
+        if new:
+            found = self._count_versions(new)
+            self.fs.write_text(f"{self.path}/_counts/{uuid.uuid4().hex}.json", json.dumps(found))
+            counts |= found
+        rows = [(e["version"], datetime.fromisoformat(e["changed_at"]), e["operation"], *counts[e["version"]]) for e in entries]
+        return self.spark.createDataFrame(rows, "version BIGINT, changed_at TIMESTAMP, operation STRING, "
+                                                "num_rows BIGINT, rows_added BIGINT, rows_removed BIGINT")
 
     def file_profile(self) -> DataFrame:
         """Per readable version: number of data files holding rows, their bytes, and rows."""

@@ -9,7 +9,7 @@ file and line number instead of being loaded as NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,29 +43,35 @@ def bad_lines(classified: DataFrame, keep: list[str], line_col: str = "line") ->
     return classified.where(~F.col("_good")).select(*keep, line_col)
 
 
-def lines_of_files(files: DataFrame, text_col: str = "value", path_col: str = "path") -> DataFrame:
-    """Split whole-file text into ``(file_name, line_no, line)`` rows.
-
-    Line numbers start at 1; a final newline does not start another line,
-    but blank lines inside the file are kept (they are bad records).
-    """
-    parts = F.split(F.col(text_col), "\n", -1)
-    return (files.select(F.element_at(F.split(F.col(path_col), "/"), -1).alias("file_name"),
-                         F.size(parts).alias("_n"), F.posexplode(parts).alias("_pos", "line"))
-            .where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
-            .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"))
-
-
 def read_line_files(spark: SparkSession, folder: str, stream: bool = False,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of a folder as ``(file_name, line_no, line)``, batch or as a file stream.
+    """Lines of a folder's files as ``(file_name, split, line)``, batch or as a file stream.
 
-    Each file is read whole by one task so that line numbers are exact; an
-    arriving file is a modest unit of work, and the files spread over tasks.
+    Large files are read in splits by several tasks; ``split`` is the byte at
+    which a line's split starts.  :func:`number_lines` turns it into line numbers.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true")
+    reader = reader.format("text").option("lineSep", "\n")
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select("value", F.col("_metadata.file_path").alias("path"))
-    return lines_of_files(files)
+    return reader.load(folder).select(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file_name"),
+                                      F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Add ``place``, which rises by one from line to line of a split (batch only)."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Turn placed lines into ``(file_name, line_no, line)``.
+
+    Line numbers start at 1; a final newline does not start another line, but
+    blank lines inside the file are kept (they are bad records).  One small row
+    per split says how many lines come before it, so the lines need no sorting.
+    """
+    splits = placed.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + 1 - F.col("first")
+    return (placed.join(splits.select("file_name", "split", shift.alias("shift")), ["file_name", "split"])
+            .select("file_name", (F.col("place") + F.col("shift")).cast("bigint").alias("line_no"), "line"))

@@ -56,6 +56,20 @@ def test_history(scenario):
     assert times == sorted(times) and len(set(times)) == 6
 
 
+def test_history_counts_a_version_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(3)
+    VersionedTable.create_as(spark, f"{tmp_path}/t", rows).history()
+    table = VersionedTable(spark, f"{tmp_path}/t")
+    table.append(rows)
+    counted = []
+    count = VersionedTable._count_versions
+    monkeypatch.setattr(VersionedTable, "_count_versions", lambda self, new: counted.extend(e["version"] for _, e in new) or count(self, new))
+    for _ in range(2):
+        got = sorted((r.version, r.num_rows, r.rows_added, r.rows_removed) for r in table.history().collect())
+        assert got == [(0, 3, 3, 0), (1, 6, 3, 0)]
+    assert counted == [1]
+
+
 def test_file_profile(scenario):
     p = {r.version: r for r in scenario.file_profile().collect()}
     assert [p[v].num_rows for v in range(6)] == [0, 9, 9, 0, 9, 9]

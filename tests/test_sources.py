@@ -99,14 +99,33 @@ def test_json_line_classification(spark):
     assert good[2].books[0] is None and good[2].books[1].book_id == "B2"
 
 
-def test_lines_of_files_numbers_lines(spark):
-    files = spark.createDataFrame([("a\n\nb\n", "file:/x/f1.json"), ("c", "file:/x/f2.json"), ("", "file:/x/f3.json"),
-                                   ("d\n\n", "file:/x/f4.json")], "value string, path string")
-    got = sorted(tuple(r) for r in json_lines.lines_of_files(files).collect())
+def numbered(spark, folder):
+    return json_lines.number_lines(json_lines.place_lines(json_lines.read_line_files(spark, str(folder))))
+
+
+def test_lines_of_files_are_numbered(spark, tmp_path):
+    texts = {"f1.json": "a\n\nb\n", "f2.json": "c", "f3.json": "", "f4.json": "d\n\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    got = sorted(tuple(r) for r in numbered(spark, tmp_path).collect())
     assert got == [("f1.json", 1, "a"), ("f1.json", 2, ""), ("f1.json", 3, "b"), ("f2.json", 1, "c"),
                    ("f4.json", 1, "d"), ("f4.json", 2, "")]
 
 
+def test_lines_of_large_files_are_numbered_over_all_splits(spark, tmp_path):
+    (tmp_path / "long.json").write_text("".join(f"line {k}{'.' * (k % 37)}\n" for k in range(1, 5001)))
+    (tmp_path / "short.json").write_text("line 1\nline 2")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        assert json_lines.read_line_files(spark, str(tmp_path)).select("split").distinct().count() > 10
+        rows = numbered(spark, tmp_path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 5002
+    assert all(r.line.rstrip(".") == f"line {r.line_no}" for r in rows)
+
+
 def test_conform_casts_by_position(spark):
     df = spark.createDataFrame([(1, [(None, 2, 3)])], "x int, y array<struct<a:string,b:int,c:int>>")
     target = ORDERS["order_timestamp"], ORDERS["books"]
