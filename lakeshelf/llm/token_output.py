@@ -50,7 +50,7 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         steps = str(self.tokenizer.normalizer) + str(self.tokenizer.pre_tokenizer)
         self.by_letters = all(s in steps for s in ("Lowercase()", "|[\\p{L}]+|", "ByteLevel(add_prefix_space=False"))
@@ -64,31 +64,24 @@ class WordEncoder(dict):
             known = self[word] = struct.pack(f"<{len(merged := self.tokenizer.model.tokenize(letters))}I", *[token.id for token in merged])
         return known
 
-    def _learn(self, pieces: list[str]) -> None:
-        rest = []
-        for piece in pieces:
-            word = piece.rstrip(",.")
-            marks = piece[len(word):]
-            lower = word.lower()
-            # A capital sigma's lower case depends on its neighbours in Python only.
-            if self.by_letters and marks in self and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
-                self[piece] = self._word(lower) + self[marks]
-            else:
-                rest.append(piece)
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, "<u4").tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        word = piece.rstrip(",.")
+        lower = word.lower()
+        # A capital sigma's lower case depends on its neighbours in Python only.
+        if self.by_letters and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+            found = self._word(lower)
+            if len(word) < len(piece):
+                found += self[piece[len(word):]]
+        else:
+            found = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self[piece] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit numbers."""
-        pieces = text.replace("\n", " ").split(" ")
-        missing = [piece for piece in set(pieces) if piece not in self]
-        if len(self) + len(missing) > REMEMBERED:
-            self.clear()
-            missing = list(set(pieces))
-        if missing:
-            self._learn([mark for mark in ("", ",", ".") if mark not in self])
-            self._learn(missing)
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def _worker_encoder(tokenizer_path: str) -> WordEncoder:
