@@ -45,20 +45,21 @@ def tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(parts), lambda t: t.rlike(r"\p{L}"))
 
 
-def mine(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_rows: int = 20) -> DataFrame:
+def mine(labelled: DataFrame, min_confidence: float = 0.8, min_rows: int = 20) -> DataFrame:
     """Token combinations (``wanted``) that mark pages to block, from rows of ``url`` and ``blocked``.
 
-    A combination must occur with the label in ``min_support`` of the rows and in
-    ``min_rows`` at least, and
-    ``min_confidence`` of the rows that have it must be blocked.  Of
-    combinations that contain each other only the shortest is needed, but all
-    are returned.  Each has its ``rarest`` token.
+    A combination must occur with the label in ``min_rows`` rows, however many
+    there are in all, and ``min_confidence`` of the rows that have it must be
+    blocked.  Of combinations that contain each other only the shortest is
+    needed, but all are returned.  Each has its ``rarest`` token.
     """
     label = F.when(F.col("blocked"), F.array(F.lit(_BLOCKED))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.where("url is not null and blocked is not null").select(F.concat(tokens(F.col("url")), label).alias("items"))
-    support = min(1.0, max(min_support, min_rows / max(baskets.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == _BLOCKED).select("antecedent", "confidence", "support")
+    # Half a row less, as FP-growth rounds the share of all rows up to a count.
+    support = (min_rows - 0.5) / max(baskets.count(), 1)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=min_confidence).fit(baskets)
+    rules = (model.associationRules.where((F.col("consequent")[0] == _BLOCKED) & (F.col("support") >= support))
+             .select("antecedent", "confidence", "support"))
     often = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (rules.select("*", F.explode("antecedent").alias("token")).join(often, "token")
             .groupBy(F.col("antecedent").alias("wanted")).agg(F.max("confidence").alias("confidence"), F.max("support").alias("support"),

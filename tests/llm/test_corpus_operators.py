@@ -185,6 +185,15 @@ def test_url_rules(spark):
         urls[4]: (None, "allow"), urls[5]: (None, "allow"), None: (None, "allow"), urls[7]: (None, "block"), urls[8]: (None, "allow")}
 
 
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_url_rules_need_the_same_rows_at_every_size(spark, others):
+    """A site is blocked for 20 blocked pages, not for 19, whatever else is labelled."""
+    labelled = spark.createDataFrame([(f"http://{site}.org/{k}", True) for site, n in (("bad", 20), ("rare", 19)) for k in range(n)], "url string, blocked boolean")
+    fine = spark.range(others).select(F.format_string("http://fine%d.net/%d", F.col("id") % 50, "id").alias("url"), F.lit(False).alias("blocked"))
+    wanted = {tuple(r.wanted) for r in url_rules.mine(labelled.union(fine)).collect()}
+    assert ("bad",) in wanted and ("rare",) not in wanted
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages_take_odd_rows(spark, empty):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
