@@ -27,9 +27,8 @@ class Node:
         self.radius = float(away.max(initial=0.0))
         self.children = []
         if len(rows) > LEAF and self.radius > 0:
-            self.children = [Node(vectors, part) for part in _cover(vectors, rows, self.radius)]
-            if len(self.children) == 1:
-                self.children = [Node(vectors, half) for half in np.array_split(rows, 2)]
+            parts = list(_cover(vectors, rows, self.radius))
+            self.children = [Node(vectors, part) for part in (parts if len(parts) > 1 else np.array_split(rows, 2))]
 
 
 def _cover(vectors: np.ndarray, rows: np.ndarray, radius: float) -> Iterator[np.ndarray]:
@@ -46,7 +45,7 @@ def _cover(vectors: np.ndarray, rows: np.ndarray, radius: float) -> Iterator[np.
 
 
 class Best:
-    """The k best scores of each query so far, ties going to smaller ids."""
+    """The k best scores of each query so far, ties going to smaller ids; a match found again counts once."""
 
     def __init__(self, ids: np.ndarray, k: int):
         self.ids, self.k = ids, k
@@ -58,6 +57,9 @@ class Best:
         query, found, score = (np.concatenate(x) for x in ((self.query, query), (self.found, found), (self.score, score)))
         order = np.lexsort((found, -score, query))
         query, found, score = query[order], found[order], score[order]
+        new = np.ones(len(query), bool)
+        new[1:] = (query[1:] != query[:-1]) | (found[1:] != found[:-1]) | (score[1:] != score[:-1])
+        query, found, score = query[new], found[new], score[new]
         first = np.searchsorted(query, query)
         kept = np.arange(len(query)) - first < self.k
         self.query, self.found, self.score = query[kept], found[kept], score[kept]

@@ -135,6 +135,15 @@ def test_top_k_equals_brute_force(spark):
             assert [got[q, k + 1] for k in range(4)] == [(i, -s) for s, i in best]
 
 
+@pytest.mark.parametrize("repeats", [10, 700])
+def test_top_k_counts_repeated_rows_once(spark, repeats):
+    """Many repeats of the best match in one partition leave the other places to the next best."""
+    rows = [(0, [1, 0])] + [(1, [9, 0])] * repeats + [(k, [9 - k, 0]) for k in range(2, 8)] + [(1, [9, 0])] * repeats
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    got = top_k.top_k(frame, F.col("vec_id") == 0, k=4).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 9), (2, 7), (3, 6), (4, 5)]
+
+
 def test_quality_grades_are_ordered(spark):
     rng = np.random.default_rng(1)
     text = lambda grade: " ".join(rng.choice(["good", "fine", "word"], 30 - 8 * (2 - grade)).tolist() + ["x###", "|"] * 4 * (2 - grade))
