@@ -6,9 +6,10 @@ weight, until no target is above its limit (water-filling).  A source's target
 is met by whole repetitions of all its texts and a seeded sample for the rest.
 
 The sample is cut by hash: texts fall into ``SLOTS`` slots, slots are taken in
-order until the target is reached, and texts of the slot where that happens give
-the missing share of their words.  Only sums per source and slot are shuffled,
-so a source with most of the texts is no heavier than any other.
+order until the target is reached, and texts of the slot where that happens are
+taken one by one, so that at most one text of a source is cut.  Only these texts
+and sums per source and slot are shuffled, so a source with most of the texts is
+hardly heavier than any other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.session import new_work_dir
 
-#: Slots per source; a sample is exact up to the rounding of texts in one slot.
+#: Slots per source; the texts of one slot are put in order to end a sample.
 SLOTS = 4096
 _SPACE = r"\x20\x09-\x0D"
 
@@ -58,8 +59,9 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
             .drop("level"))
 
 
-def _slot(key: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(SLOTS))
+def _slot(key: Column, text: Column, seed: int) -> Column:
+    """A text's slot; the text itself counts too, so that texts without a key are spread as well."""
+    return F.pmod(F.xxhash64(key, text, F.lit(seed)), F.lit(SLOTS))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epochs: float = 2.0, seed: int = 7,
@@ -73,7 +75,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epo
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "mix")
-    (docs.select(F.col(source).alias("source"), _slot(F.col(key), seed).alias("slot"), word_count(F.col(text)).alias("size"))
+    (docs.select(F.col(source).alias("source"), _slot(F.col(key), F.col(text), seed).alias("slot"), word_count(F.col(text)).alias("size"))
      .groupBy("source", "slot").agg(F.sum("size").alias("size")).write.parquet(f"{folder}/slots"))
     slots = spark.read.parquet(f"{folder}/slots")
     sizes = slots.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -88,16 +90,21 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epo
     # One row per source: a table whose size Spark knows when it chooses how to join.
     (targets.withColumnRenamed("source", "of").join(cut, F.col("of").eqNullSafe(F.col("source")), "left")
      .select(F.col("of").alias("_source"), "source_size", "target", "whole", F.col("cut.slot").alias("_cut"),
-             ((F.col("extra") - F.col("cut.before")) / F.col("cut.size")).alias("_part"))
+             F.round(F.col("extra") - F.col("cut.before")).cast("long").alias("_rest"))
      .coalesce(1).write.parquet(f"{folder}/targets"))
-    even = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 20)) / float(1 << 20)
-    again = (F.when(F.col("_slot") < F.col("_cut"), F.col("size"))
-             .when(F.col("_slot") == F.col("_cut"), F.least(F.col("size"), F.floor(F.col("size") * F.col("_part") + even)))
-             .otherwise(0))
-    return (docs.drop("source_size", "target", "taken").withColumn("size", word_count(F.col(text))).withColumn("_slot", _slot(F.col(key), seed))
-            .join(spark.read.parquet(f"{folder}/targets"), F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("taken", (F.col("size") * F.col("whole") + again).cast("long"))
-            .drop("_slot", "_source", "_cut", "_part", "whole"))
+    new = ["size", "source_size", "target", "taken"]
+    kept = [c for c in docs.columns if c not in new]
+    placed = (docs.select(*kept, _slot(F.col(key), F.col(text), seed).alias("_slot"))
+              .join(spark.read.parquet(f"{folder}/targets"), F.col(source).eqNullSafe(F.col("_source"))))
+    ends = F.col("_slot").eqNullSafe(F.col("_cut"))
+    earlier = (Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.col("_rest") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    # Words are counted after the rows are told apart, so once for each text.
+    inner = placed.where(~ends).withColumn("size", word_count(F.col(text))).withColumn("_again", F.when(F.col("_slot") < F.col("_cut"), F.col("size")).otherwise(0))
+    last = placed.where(ends).withColumn("size", word_count(F.col(text))).withColumn("_again", F.greatest(F.lit(0), F.least(F.col("size"), left)))
+    return (inner.union(last).withColumn("taken", (F.col("size") * F.col("whole") + F.col("_again")).cast("long"))
+            .select(*kept, *new))
 
 
 def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:

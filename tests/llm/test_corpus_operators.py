@@ -92,6 +92,17 @@ def test_mix_meets_targets_within_limits(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(7).withColumn("target", F.lit("clash")), (3.0, 1.0, 2.0)).collect()))
 
 
+def test_mix_cuts_one_text_of_a_source_at_most(spark, monkeypatch):
+    """Also when many texts share the slot where the sample ends, some of them repeated or without an id."""
+    monkeypatch.setattr(mixing, "SLOTS", 4)
+    rows = [(k // 2 if k % 5 else None, words(k // 2 % 50 + 2), f"s{k % 3}") for k in range(900)]
+    mixed = mixing.mix(spark.createDataFrame(rows + rows, "doc_id long, text string, source string"), (3.0, 1.0, 2.0)).collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in mixed if r.source == source]
+        assert sum(r.taken % r.size > 0 for r in own) <= 1
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é" * 600
     pages = [(1, "http://a/\r\nx", long), (2, None, long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
