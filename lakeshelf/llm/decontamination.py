@@ -34,15 +34,15 @@ _MATCHES = pa.list_(pa.struct([("item_id", pa.string()), ("length", pa.int64()),
 
 
 class BenchmarkSuffixes:
-    """All suffixes of the items that start a window, as numbers of words."""
+    """All suffixes of the items that start a window, as numbers of words; items without an id have number -1."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window = window
         words = [(item, plain_words(text)) for item, text in items]
         words = [(item, w) for item, w in words if w]
         self.number = {w: i for i, w in enumerate(dict.fromkeys(w for _, ws in words for w in ws), 1)}
-        self.names = sorted({item for item, _ in words})
-        place = {item: i for i, item in enumerate(self.names)}
+        self.names = sorted({item for item, _ in words if item is not None})
+        place = {None: -1} | {item: i for i, item in enumerate(self.names)}
         suffixes = [(place[item], k, np.array([self.number[w] for w in ws[k:k + window]]))
                     for item, ws in words for k in range(max(1, len(ws) - window + 1))]
         self.item = np.array([s[0] for s in suffixes], np.int64)
@@ -119,6 +119,8 @@ def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]]) -> list[pa.Ar
     change = np.bincount(place, minlength=len(ids) + 1) - np.bincount(place + length, minlength=len(ids) + 1)
     hits = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
     matches: list[list[dict]] = [[] for _ in words]
+    named = suffixes.item[suffix] >= 0
+    place, suffix, length = place[named], suffix[named], length[named]
     if len(place):
         doc = np.searchsorted(starts, place, side="right") - 1
         for row in _longest(doc, suffixes.item[suffix], place - starts[doc], suffixes.at[suffix], length).itertuples():
@@ -134,10 +136,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     a benchmark item (an item of fewer words counts as one run).  ``matches``
     has for each such item its id as a string, the length in words of the
     longest match and the word where it starts, sorted by id.  Texts without
-    words match nothing, nor do items without an id or words.  ``keep`` names the
-    columns to return beside these, all by default.
+    words match nothing, nor do items without words; items without an id count
+    in ``n_hit`` only.  ``keep`` names the columns to return beside these, all by
+    default.
     """
-    items = benchmark.select(F.col(item).cast("string").alias("item"), "text").where("item is not null and text is not null").distinct()
+    items = benchmark.select(F.col(item).cast("string").alias("item"), "text").where("text is not null").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if chars > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {chars} characters; pass at most {MAX_BENCHMARK_CHARS} at a time")

@@ -134,6 +134,13 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert decontamination.find_benchmark(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_benchmark_items_without_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "so " + words(12)), (2, words(12, 50))], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, words(12)), (None, words(3, 90)), ("a", words(11, 50))], "item_id string, text string")
+    rows = {r.doc_id: (r.n_hit, [m.item_id for m in r.matches]) for r in decontamination.find_benchmark(docs, bench).collect()}
+    assert rows == {1: (12, []), 2: (11, ["a"])}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(k, rng.integers(-9, 9, 8).tolist()) for k in range(1500)] + [(2000 + k, [3] * 8) for k in range(700)]
