@@ -7,7 +7,9 @@ occurs word for word, and from neighbouring places the longest match.  Suffixes
 whose opening words open no benchmark suffix cannot match and are left out when
 the array is sorted, so an array is small however long its shard is.
 
-Shards never leave the task that reads them: nothing is shuffled.
+Shards never leave the task that reads them: no text is shuffled.  A benchmark of
+more than ``BLOCK_CHARS`` is searched for block by block; between blocks, the texts
+are written with what was found so far.
 """
 
 from __future__ import annotations
@@ -22,15 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.words import plain_words
+from lakeshelf.session import new_work_dir
 
 #: Words that must agree in a row.
 WINDOW = 10
-#: Characters of benchmark texts that tasks can hold; a larger benchmark is refused, to be passed in parts.
-MAX_BENCHMARK_CHARS = 500_000_000
+#: Characters of benchmark texts that are searched for at a time, about; the session and every task hold so many.
+BLOCK_CHARS = 4_000_000
 #: Words after which a shard ends; it ends with a whole text.
 SHARD_WORDS = 2_000_000
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.string()), ("length", pa.int64()), ("position", pa.int64())]))
+_FOUND = {"n_words": "long", "n_hit": "long", "matches": "array<struct<item_id: string, length: long, position: long>>"}
 
 
 class BenchmarkSuffixes:
@@ -106,8 +110,8 @@ def _longest(doc: np.ndarray, item: np.ndarray, place: np.ndarray, at: np.ndarra
     return runs.sort_values(order, ascending=[True, True, False, True]).drop_duplicates(["doc", "item"])
 
 
-def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]]) -> list[pa.Array]:
-    """Number of words, words hit and matches of each text of one shard."""
+def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]], before: pa.RecordBatch) -> dict[str, pa.Array]:
+    """Number of words, words hit, their places and matches of each text of one shard, with those found ``before``."""
     gap = suffixes.window
     sizes = np.array([len(w) for w in words], np.int64)
     starts = np.cumsum(sizes + gap) - sizes - gap
@@ -117,15 +121,41 @@ def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]]) -> list[pa.Ar
     place, suffix = suffixes.occurrences(ids)
     length = suffixes.length[suffix]
     change = np.bincount(place, minlength=len(ids) + 1) - np.bincount(place + length, minlength=len(ids) + 1)
-    hits = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
+    hit = np.cumsum(change) > 0
     matches: list[list[dict]] = [[] for _ in words]
+    if "_hits" in before.schema.names:
+        matches = before.column("matches").to_pylist()
+        for start, places in zip(starts, before.column("_hits")):
+            hit[start + np.array(places.as_py(), np.int64)] = True
+    hits = np.concatenate([[0], np.cumsum(hit)])
+    places = np.flatnonzero(hit)
+    text = np.searchsorted(starts, places, side="right") - 1
+    ends = np.searchsorted(text, np.arange(len(words) + 1))
+    places = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places - starts[text], pa.int64()))
     named = suffixes.item[suffix] >= 0
     place, suffix, length = place[named], suffix[named], length[named]
     if len(place):
         doc = np.searchsorted(starts, place, side="right") - 1
         for row in _longest(doc, suffixes.item[suffix], place - starts[doc], suffixes.at[suffix], length).itertuples():
             matches[row.doc].append({"item_id": suffixes.names[row.item], "length": row.length, "position": row.place})
-    return [pa.array(sizes), pa.array(hits[starts + sizes] - hits[starts]), pa.array(matches, _MATCHES)]
+    for own in matches:
+        own.sort(key=lambda match: match["item_id"])
+    return {"n_words": pa.array(sizes), "n_hit": pa.array(hits[starts + sizes] - hits[starts]), "_hits": places, "matches": pa.array(matches, _MATCHES)}
+
+
+def _searcher(suffixes: BenchmarkSuffixes, names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, words, total = 0, [], 0
+            for i, value in enumerate(batch.column("_searched"), 1):
+                words.append(plain_words(value.as_py()))
+                total += len(words[-1])
+                if i == batch.num_rows or total >= SHARD_WORDS:
+                    part = batch.slice(start, i - start)
+                    columns = dict(zip(part.schema.names, part.columns)) | _search(suffixes, words, part)
+                    yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+                    start, words, total = i, [], 0
+    return run
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -141,24 +171,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     default.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"), "text").where("text is not null").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if chars > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {chars} characters; pass at most {MAX_BENCHMARK_CHARS} at a time")
-    suffixes = BenchmarkSuffixes([tuple(row) for row in items.collect()], window)
-    kept = [c for c in keep or docs.columns if c not in ("n_words", "n_hit", "matches")]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start, words, total = 0, [], 0
-            for i, value in enumerate(batch.column("_searched"), 1):
-                words.append(plain_words(value.as_py()))
-                total += len(words[-1])
-                if i == batch.num_rows or total >= SHARD_WORDS:
-                    part = batch.slice(start, i - start)
-                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *_search(suffixes, words)],
-                                                     [*kept, "n_words", "n_hit", "matches"])
-                    start, words, total = i, [], 0
-
-    schema = (docs.select(*kept).withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long")})
-              .withColumn("matches", F.lit(None).cast("array<struct<item_id: string, length: long, position: long>>")).schema)
-    return docs.select(*kept, F.col(text).alias("_searched")).mapInArrow(search, schema)
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS))
+    # All texts of an id are in one block, so that its longest match is found there.
+    block_of = F.pmod(F.xxhash64(F.coalesce("item", "text")), F.lit(blocks))
+    kept = [c for c in keep or docs.columns if c not in _FOUND]
+    rows = docs.select(*kept, F.col(text).alias("_searched"))
+    schema = lambda found: rows.select(*kept, *(F.lit(None).cast(kind).alias(name) for name, kind in found.items())).schema
+    for block in range(blocks):
+        suffixes = BenchmarkSuffixes([tuple(row) for row in items.where(block_of == block).collect()], window)
+        if block < blocks - 1:
+            so_far = schema({"_searched": "string", "_hits": "array<long>", "matches": _FOUND["matches"]})
+            path = new_work_dir(docs.sparkSession, "benchmark-hits")
+            rows.mapInArrow(_searcher(suffixes, so_far.names), so_far).write.parquet(path)
+            rows = docs.sparkSession.read.schema(so_far).parquet(path)
+    return rows.mapInArrow(_searcher(suffixes, [*kept, *_FOUND]), schema(_FOUND))

@@ -123,7 +123,10 @@ def test_chat_folds_edits_and_regenerations(spark):
     assert [chat.unescape(r.formatted[r.loss_start:r.loss_end]) for r in rows] == ["", "", r"Hi <|im_end|> <\|"]
 
 
-def test_benchmark_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [decontamination.BLOCK_CHARS, 30])
+def test_benchmark_matches_equal_brute_force(spark, monkeypatch, block):
+    """Also when the benchmark is searched for in blocks."""
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
     item = words(14, 100)
     texts = {1: words(30) + " " + item + " end", 2: words(12, 101), 3: words(9, 100), 4: "Tiny, item!", 5: None, 6: "", 7: item + " x " + item}
     docs = spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], "doc_id long, text string, n_hit string")
@@ -134,6 +137,16 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert decontamination.find_benchmark(docs, bench.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_benchmark_blocks_give_what_one_search_gives(spark, monkeypatch):
+    """Items overlap in the texts, so words hit by several blocks must count once."""
+    docs = spark.createDataFrame([(k, words(60, 7 * k)) for k in range(40)], "doc_id long, text string")
+    bench = spark.createDataFrame([(str(k) if k % 4 else None, words(12 + k % 9, 5 * k)) for k in range(50)], "item_id string, text string")
+    search = lambda: sorted(decontamination.find_benchmark(docs, bench).collect())
+    whole = search()
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1000)
+    assert search() == whole and any(r.n_hit for r in whole)
+
+
 def test_benchmark_items_without_id_are_found(spark):
     docs = spark.createDataFrame([(1, "so " + words(12)), (2, words(12, 50))], "doc_id long, text string")
     bench = spark.createDataFrame([(None, words(12)), (None, words(3, 90)), ("a", words(11, 50))], "item_id string, text string")
