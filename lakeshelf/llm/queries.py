@@ -15,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import archives, chat, decontamination, mixing, near_duplicates, quality, sampling, token_output, top_k, toxicity, url_rules
+from lakeshelf.llm import (archives, chat, decontamination, hard_negatives, merkle, mixing, near_duplicates, packing, quality, sampling,
+                           token_output, top_k, toxicity, url_rules)
 from lakeshelf.session import new_work_dir, read_input
 
+#: An embedding in steps of 1/256; components that are not finite become null.
+_WHOLE_STEPS = "transform(embedding, x -> if(isnan(x) or abs(x) = double('infinity'), null, floor(256 * double(x))))"
 #: Share of the mix that each source gets, in turn over the sources' names.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 #: Score from which a text counts as toxic.
@@ -127,8 +130,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding, in steps of 1/256."""
-    whole = "transform(embedding, x -> if(isnan(x) or abs(x) = double('infinity'), null, floor(256 * double(x))))"
-    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", F.expr(whole).alias("vector"))
+    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", F.expr(_WHOLE_STEPS).alias("vector"))
     return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
@@ -165,3 +167,31 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(sampling.labelled_texts(docs, labels, quality.MAX_TRAINING_ROWS), levels=3)
     usable = F.col("tails")[0]
     return quality.grade(docs, model).select("doc_id", "expected_grade", usable.alias("usable"), (usable >= 0.5).alias("kept"))
+
+
+def audited_documents(docs: DataFrame) -> DataFrame:
+    """Every document's digest and proof in the corpus manifest, and whether the text found in a copy still fits it.
+
+    ``docs`` has the columns of ``documents`` and ``found_text``, the copy's text.
+    """
+    digest = lambda text: merkle.row_digest("doc_id", "source", "lang", "n_chars", text)
+    proofs = merkle.manifest(docs.select("doc_id", "source", digest("text").alias("leaf"), digest("found_text").alias("found")),
+                             group="source", key="doc_id", digest="leaf", keep=["doc_id", "found"])
+    siblings = F.array_join(F.transform("path", lambda side: F.concat(side["left"], side["right"])), "")
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), merkle.fold("found").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with its place in training sequences of 1,024 tokens."""
+    path = new_work_dir(spark, "pieces")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packing.token_pieces(read_input(spark, data_dir, "documents"), vocabulary).write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path)
+    return packing.pack(pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, in steps of 1/256."""
+    vectors = embeddings.select("vec_id", "label", F.expr(_WHOLE_STEPS).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)

@@ -31,7 +31,7 @@ _CHUNKS = """shard int, chunk int, before long, size long, doc_ids array<long>,
     words binary, starts binary, escapes binary"""
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letters that byte-level vocabularies write for bytes: printable Latin-1 as it is, others from U+0100 on."""
     plain = {b for b in range(256) if chr(b).isprintable() and b != 0x20}
     return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -54,7 +54,7 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         steps = str(self.tokenizer.normalizer) + str(self.tokenizer.pre_tokenizer)
         self.by_letters = all(s in steps for s in ("Lowercase()", "|[\\p{L}]+|", "ByteLevel(add_prefix_space=False"))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
     def _word(self, word: str) -> bytes:
         """Ids of a word of letters only."""
