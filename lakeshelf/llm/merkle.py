@@ -49,7 +49,7 @@ def fold(digest: str | Column, path: str = "path") -> Column:
 
 
 def _before(counts: DataFrame, bits: int) -> DataFrame:
-    """Add ``before``, the sum of ``n`` over smaller ``at`` of the same ``tree``; ``at`` differ in their last ``bits``."""
+    """Add ``before``, the sum of ``n`` over smaller ``at`` of the same ``tree``; ``at`` has up to ``bits`` bits and is not negative."""
     smaller = Window.partitionBy("tree", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     inside = (counts.withColumn("part", F.shiftright("at", PART_BITS))
               .withColumn("before", F.coalesce(F.sum("n").over(smaller), F.lit(0))))
@@ -78,11 +78,11 @@ def _places(rows: DataFrame, folder: str) -> DataFrame:
     (rows.groupBy("tree", word.alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("ids"))
      .withColumn("n", F.bit_count("ids").cast("long")).write.parquet(f"{folder}/bitmaps"))
     bitmaps = spark.read.parquet(f"{folder}/bitmaps")
-    least, most = bitmaps.agg(F.min("at"), F.max("at")).first()
+    least, most = (value or 0 for value in bitmaps.agg(F.min("at"), F.max("at")).first())
     groups = _numbered(bitmaps.groupBy("tree").agg(F.sum("n").alias("size")), f"{folder}/groups")
-    directory = (_before(bitmaps, ((least or 0) ^ (most or 0)).bit_length()).join(groups, "tree")
+    directory = (_before(bitmaps.withColumn("at", F.col("at") - least), (most - least).bit_length()).join(groups, "tree")
                  .select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), "ids", "before", "number", "size"))
-    return (rows.join(directory, (F.col("tree") == F.col("_tree")) & (word == F.col("_at")))
+    return (rows.join(directory, (F.col("tree") == F.col("_tree")) & (word - least == F.col("_at")))
             .withColumn("place", F.expr("before + bit_count(shiftleft(ids, int(63 - (id & 63)))) - 1"))
             .drop("tree", "_tree", "_at", "id", "ids", "before").withColumnRenamed("number", "tree"))
 
@@ -111,7 +111,7 @@ def _prover(names: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
         """Each node's path: what stands left and right of it and of its ancestors among their siblings."""
         upper = above.column("path")[0].as_py()
         levels = [[{"left": "".join(level[i - i % FAN:i]), "right": "".join(level[i + 1:i - i % FAN + FAN])} for i in range(len(level))]
-                  for level in _levels(nodes)[:-1]]
+                  for level in (_levels(nodes)[:-1] if nodes.num_rows else [])]
         paths = [[level[place % FAN ** LEVELS // FAN ** k] for k, level in enumerate(levels)] + upper for place in nodes.column("place").to_pylist()]
         return nodes.select(names).append_column("path", pa.array(paths, pa.list_(_SIDES)))
     return prove
