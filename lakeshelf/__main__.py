@@ -15,20 +15,24 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lakeshelf.plans import books, customers, declared, json_orders, orders, staff
+from lakeshelf.plans import book_versions, books, buying, customers, declared, json_orders, orders, staff
 
 JOBS = {
     "all_country_daily_books": declared.all_country_daily_books,
     "approx_daily_buyers": orders.approx_daily_buyers,
     "approx_order_quantity_quantiles": orders.approx_order_quantity_quantiles,
+    "books_bought_together": buying.books_bought_together,
     "books_cdc_apply": books.books_cdc_apply,
+    "books_history": book_versions.books_history,
     "category_daily_books": orders.category_daily_books,
     "country_monthly_sales": orders.country_monthly_sales,
+    "customer_book_history": buying.customer_book_history,
     "customer_book_pivot": orders.customer_book_pivot,
     "customer_daily_spend": orders.customer_daily_spend,
     "customer_order_sets": orders.customer_order_sets,
     "customer_profile_fields": customers.customer_profile_fields,
     "customer_profile_parse": customers.customer_profile_parse,
+    "customer_retention": buying.customer_retention,
     "customer_unique_books": orders.customer_unique_books,
     "customers_by_country": customers.customers_by_country,
     "discounted_subtotals": orders.discounted_subtotals,
@@ -45,6 +49,8 @@ JOBS = {
     "orders_row_count": orders.orders_row_count,
     "orphan_book_lines": orders.orphan_book_lines,
     "orphan_orders_audit": orders.orphan_orders_audit,
+    "sales_at_list_price": book_versions.sales_at_list_price,
+    "site_type_sales": buying.site_type_sales,
     "snapshot_history": staff.snapshot_history,
     "staff_version_scenario": staff.staff_version_scenario,
     "top_books_by_copies": orders.top_books_by_copies,

@@ -16,12 +16,12 @@ SITE_UNKNOWN_PREFIX = "unknown extention for domain:"
 URL_PREFIX = "https://www."
 
 GET_URL_SQL = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION get_url(email STRING) RETURNS STRING "
+    "get_url(email STRING) RETURNS STRING "
     f"RETURN concat('{URL_PREFIX}', get(split(email, '@'), 1))"
 )
 
 SITE_TYPE_SQL = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION site_type(email STRING) RETURNS STRING "
+    "site_type(email STRING) RETURNS STRING "
     "RETURN CASE "
     f"WHEN email LIKE '%.com' THEN '{SITE_COMMERCIAL}' "
     f"WHEN email LIKE '%.org' THEN '{SITE_NGO}' "
@@ -53,5 +53,11 @@ def site_type(email) -> Column:
 
 def register_email_functions(spark: SparkSession) -> None:
     """Register ``get_url`` and ``site_type`` as session SQL functions."""
-    spark.sql(GET_URL_SQL)
-    spark.sql(SITE_TYPE_SQL)
+    for function in (GET_URL_SQL, SITE_TYPE_SQL):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+
+
+def store_email_functions(spark: SparkSession, database: str) -> None:
+    """Store ``get_url`` and ``site_type`` in ``database``, for all sessions; existing ones stay."""
+    for function in (GET_URL_SQL, SITE_TYPE_SQL):
+        spark.sql(f"CREATE FUNCTION IF NOT EXISTS {database}.{function}")

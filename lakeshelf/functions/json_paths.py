@@ -8,11 +8,19 @@ def is_complete_json(text: Column) -> Column:
     """Whether text is exactly one JSON value, with nothing before or after it.
 
     Spark's parser stops after the first value, so the text is read as the
-    first of two array elements: anything left over breaks the array.
+    first of two array elements: anything left over breaks the array.  The second
+    element is a hash of the text, which the text itself cannot hold.
     """
+    mark = F.xxhash64(text).cast("string")
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", strict)
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", strict)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
+
+
+def complete_json(text) -> Column:
+    """Text that is exactly one JSON value; NULL for any other."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(is_complete_json(col), col)
 
 
 def json_field(text, *keys: str) -> Column:
@@ -22,8 +30,7 @@ def json_field(text, *keys: str) -> Column:
     text; a missing key, a JSON null, a NULL input or text that is not valid
     JSON gives NULL.
     """
-    col = F.col(text) if isinstance(text, str) else text
-    return F.when(is_complete_json(col), F.get_json_object(col, "$." + ".".join(keys)))
+    return F.get_json_object(complete_json(text), "$." + ".".join(keys))
 
 
 def parse_json_text(text, sample: str) -> Column:

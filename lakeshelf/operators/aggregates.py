@@ -90,3 +90,24 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
             .join(F.broadcast(carry), "__range")
             .withColumn(name, F.greatest(F.col("__carry"), F.col("__inside")))
             .drop("__range", "__carry", "__inside"))
+
+
+def next_in_group(df: DataFrame, group: str, order: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the next greater ``order`` in the row's ``group``, NULL in its last row.
+
+    ``order`` is unique within a group, NULL being the least.  Rows are sorted in
+    ranges by both columns, so a group with very many rows is worked on by several
+    tasks; the last row of a range finds its successor in one small row per range.
+    """
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "successors")
+    # Written once, so that both uses below see the same range numbers.
+    (df.repartitionByRange(ranges or max(1, spark.sparkContext.defaultParallelism), group, order)
+     .withColumn("__range", F.spark_partition_id()).write.parquet(path))
+    parted, row = spark.read.parquet(path), F.struct(F.col(group).alias("group"), F.col(order).alias("order"))
+    heads = parted.groupBy("__range").agg(F.min(row).alias("__head"))
+    after = heads.select("__range", F.lead("__head").over(Window.orderBy("__range")).alias("__after"))
+    inside = Window.partitionBy("__range").orderBy(group, order)
+    following = F.coalesce(F.lead(row).over(inside), F.col("__after"))
+    return (parted.join(F.broadcast(after), "__range").withColumn("__next", following)
+            .withColumn(name, F.when(F.col("__next.group").eqNullSafe(F.col(group)), F.col("__next.order")))
+            .drop("__range", "__after", "__next"))

@@ -14,27 +14,26 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "customer_feed")
 
 
+def profile_fields(df: DataFrame, **paths: str) -> DataFrame:
+    """``customer_id`` and the values at JSON ``paths`` of the profile, each profile being checked once."""
+    checked = df.select("customer_id", fx.complete_json("profile").alias("profile"))
+    return checked.select("customer_id", *(F.get_json_object("profile", path).alias(name) for name, path in paths.items()))
+
+
 def profile_names(df: DataFrame, with_country: bool = False) -> DataFrame:
     """``customer_id`` with ``f_name``, ``l_name`` (and ``country``) from the profile JSON.
 
     Applied to the customer side before any join, so each profile is parsed
     once per customer instead of once per order.
     """
-    cols = [F.col("customer_id"), fx.json_field("profile", "first_name").alias("f_name"),
-            fx.json_field("profile", "last_name").alias("l_name")]
-    if with_country:
-        cols.append(fx.json_field("profile", "address", "country").alias("country"))
-    return df.select(*cols)
+    country = {"country": "$.address.country"} if with_country else {}
+    return profile_fields(df, f_name="$.first_name", l_name="$.last_name", **country)
 
 
 def customer_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """First name, last name, city and country from each profile, by key path."""
-    return customers(spark, data_dir).select(
-        "customer_id",
-        fx.json_field("profile", "first_name").alias("first_name"),
-        fx.json_field("profile", "last_name").alias("last_name"),
-        fx.json_field("profile", "address", "city").alias("city"),
-        fx.json_field("profile", "address", "country").alias("country"))
+    return profile_fields(customers(spark, data_dir), first_name="$.first_name", last_name="$.last_name",
+                          city="$.address.city", country="$.address.country")
 
 
 def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +81,18 @@ SELECT customer_id, {_json_text('$.first_name')} AS first_name, {_json_text('$.l
 FROM customer_feed
 """
 
-_SITE_TYPE = """CASE WHEN email LIKE '%.com' THEN 'commercial business'
+SITE_TYPE = """CASE WHEN email LIKE '%.com' THEN 'commercial business'
             WHEN email LIKE '%.org' THEN 'ngo'
             WHEN email LIKE '%.edu' THEN 'educational institution'
             ELSE 'unknown extention for domain:' || string_split(email, '@')[2] END"""
 
 CUSTOMER_EMAIL_SITES_SQL = f"""
-SELECT customer_id, email, 'https://www.' || string_split(email, '@')[2] AS domain, {_SITE_TYPE} AS site_type
+SELECT customer_id, email, 'https://www.' || string_split(email, '@')[2] AS domain, {SITE_TYPE} AS site_type
 FROM customer_feed
 """
 
 EMAIL_DOMAIN_SUMMARY_SQL = f"""
-SELECT {_SITE_TYPE} AS site_type, CAST(count(*) AS BIGINT) AS customers FROM customer_feed GROUP BY 1
+SELECT {SITE_TYPE} AS site_type, CAST(count(*) AS BIGINT) AS customers FROM customer_feed GROUP BY 1
 """
 
 CUSTOMERS_BY_COUNTRY_SQL = f"""

@@ -7,6 +7,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshelf.session import FileSystem, unique_name
+
 
 def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query that stops by itself (``availableNow``), then stop it.
@@ -57,6 +59,18 @@ def batch_rows(query: StreamingQuery) -> list[tuple[int, int, str]]:
     return out
 
 
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Make ``rows`` the ``batch_id`` partition of ``table``; written again, they replace themselves."""
+    view = unique_name("micro_batch")
+    rows.createOrReplaceTempView(view)
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    try:
+        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
+                              f"SELECT {columns} FROM {view}")
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[[DataFrame, int], DataFrame],
                            marker_dir: str, on_published: Callable[[int], None] | None = None
                            ) -> Callable[[DataFrame, int], None]:
@@ -74,23 +88,13 @@ def append_each_batch_once(spark: SparkSession, table: str, transform: Callable[
     second copy.  ``on_published(batch_id)`` runs after the write and before
     the marker, for per-batch bookkeeping that must also be idempotent.
     """
-    from lakeshelf.session import FileSystem, unique_name
-
     fs = FileSystem(spark, marker_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         marker = f"{marker_dir}/{batch_id:020d}"
         if fs.exists(marker):
             return
-        rows = transform(batch, batch_id)
-        view = unique_name("micro_batch")
-        rows.createOrReplaceTempView(view)
-        columns = ", ".join(f"`{c}`" for c in rows.columns)
-        try:
-            rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
-                                  f"SELECT {columns} FROM {view}")
-        finally:
-            rows.sparkSession.catalog.dropTempView(view)
+        write_batch(transform(batch, batch_id), table, batch_id)
         if on_published is not None:
             on_published(batch_id)
         fs.write_text(marker, "")

@@ -106,3 +106,10 @@ def test_only_complete_json_counts(spark):
     assert [r._good for r in classify_lines(lines, ORDERS).collect()] == [False] * 4 + [True]
     names = spark.createDataFrame([('{"a":"A"} junk',), ('{"a":"A"}',)], "p string").select(fx.json_field("p", "a").alias("a"))
     assert [r.a for r in names.collect()] == [None, "A"]
+
+
+def test_text_that_closes_the_value_itself_is_not_complete_json(spark):
+    """Made-up broken lines that would end an enclosing array."""
+    texts = ['{"a":"1"},"end"] junk', '{"a":"1"}, 5] x', '{"a":"1"}]', '{"a":"1"} ', '["a"', None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fx.json_field("text", "a").alias("a"), fx.complete_json("text").alias("whole"))
+    assert [tuple(r) for r in rows.collect()] == [(None, None)] * 3 + [("1", '{"a":"1"} ')] + [(None, None)] * 2
