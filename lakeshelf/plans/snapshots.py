@@ -1,25 +1,19 @@
-"""Numbered versions of a Parquet table: time travel, restore, history and retention.
-
-A versioned table is a folder with these parts:
-
-* ``data/<segment>/``  -- immutable Parquet folders, each written once by one job;
-* ``_log/<version>.json`` -- one small JSON entry per version: when it was
-  written, the operation, the table schema and the list of segments whose
-  rows make up the version;
-* ``_counts/*.json`` -- row counts of versions that :meth:`VersionedTable.history`
-  has reported.
-
-An overwrite writes one new segment and lists only it; an append lists the
-previous segments plus the new one, so appending costs only the new rows; a
-restore lists an old version's segments again and copies no data; deleting
-every row lists none.  Reading version ``n`` reads exactly its segments, so
-no version ever needs a partition filter.  There is one writer per table: a
-log entry is created with "fail if it exists", so a second writer racing for
-the same version number fails instead of overwriting.
-
-Retention marks versions as removed (``_log/removed-<version>.json``) and
-deletes segments that no surviving version lists; reading a removed or
-unknown version raises instead of returning an empty table.
+"""Numbered versions of a Parquet table: time travel, restore, history, differences and retention.
+
+A versioned table is a folder of ordinary tables:
+
+* ``rows``    -- the rows of every write, in a partition ``_part`` of their own;
+* ``runs``    -- one row per version: when it was written, by which operation, its
+  schema, and ``parts``, the parts that hold its rows;
+* ``expired`` -- the versions that retention removed;
+* ``counts``  -- row counts of versions that :meth:`VersionedTable.history` reported.
+
+Reading a version filters ``rows`` by its parts.  An append keeps the parts of the
+version before and adds one, a restore takes those of an older version, and a
+version without rows has none, so none of these copies rows.
+
+Rows are written before their version is; a write that fails leaves a part that no
+version names.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,17 +22,21 @@ import json
 import math
 import uuid
 from datetime import datetime, timedelta, timezone
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshelf.operators.mutations import delete_where
 from lakeshelf.session import FileSystem
 from lakeshelf.sources.tables import conform
 
 DEFAULT_RETAIN_HOURS = 168
 
+_RUNS = "version BIGINT, changed_at TIMESTAMP, operation STRING, columns STRING, parts ARRAY<BIGINT>"
+_COUNTS = "version BIGINT, num_rows BIGINT, rows_added BIGINT, rows_removed BIGINT"
+_VERSIONS = "version BIGINT"
+
 
 class VersionNotFound(KeyError):
     """A version that never existed or was removed by retention."""
@@ -51,297 +49,228 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark, self.path)
-        self._created_segments: set[str] = set()
-        self._parsed: dict[str, dict] = {}
+        self._written: set[int] = set()
 
-    # ------------------------------------------------------------------ log
+    # ----------------------------------------------------------------- runs
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: T.StructType) -> "VersionedTable":
         """Create the table as version 0 with no rows."""
-        table = cls(spark, path)
-        if table.fs.exists(f"{table.path}/_log"):
-            raise FileExistsError(f"a versioned table already exists at {path}")
-        table._commit("CREATE TABLE", [], schema)
-        return table
+        return cls._new(spark, path)._record("CREATE TABLE", [], schema)
 
     @classmethod
     def create_as(cls, spark: SparkSession, path: str, df: DataFrame,
                   operation: str = "CREATE TABLE AS SELECT") -> "VersionedTable":
         """Create the table from a query's rows and schema as version 0."""
+        table = cls._new(spark, path)
+        return table._record(operation, [table._write(df)], df.schema)
+
+    @classmethod
+    def _new(cls, spark: SparkSession, path: str) -> "VersionedTable":
         table = cls(spark, path)
-        if table.fs.exists(f"{table.path}/_log"):
+        if table.fs.exists(f"{table.path}/runs"):
             raise FileExistsError(f"a versioned table already exists at {path}")
-        segment = table._write_segment(df)
-        table._commit(operation, [segment], df.schema)
         return table
 
-    def _entries(self) -> list[dict]:
-        """Log entries in version order.  Entries never change once written,
-        so each is read once; one listing per call picks up new versions."""
-        names = self.fs.list_names(f"{self.path}/_log")
-        out = []
-        for n in names:
-            if not n.endswith(".json") or n.startswith("removed-"):
-                continue
-            if n not in self._parsed:
-                self._parsed[n] = json.loads(self.fs.read_text(f"{self.path}/_log/{n}"))
-            out.append(self._parsed[n])
-        return out
-
-    def _removed(self) -> set[int]:
-        names = self.fs.list_names(f"{self.path}/_log")
-        return {int(n[len("removed-"):-len(".json")]) for n in names if n.startswith("removed-")}
+    def _table(self, name: str, ddl: str) -> DataFrame:
+        if not self.fs.exists(f"{self.path}/{name}"):
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(f"{self.path}/{name}")
+
+    def _add(self, name: str, ddl: str, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(f"{self.path}/{name}")
+
+    def _runs(self) -> DataFrame:
+        """Runs of the versions that can still be read."""
+        return self._table("runs", _RUNS).join(self._table("expired", _VERSIONS), "version", "left_anti")
+
+    def _run(self, version: int | None = None) -> Row:
+        """The run of a version, or of the latest one."""
+        found = self._runs().where(F.lit(True) if version is None else F.col("version") == version).orderBy(F.desc("version")).first()
+        if found is None:
+            raise VersionNotFound(f"{self.path} has no version {'' if version is None else version} that can be read")
+        return found
+
+    def _record(self, operation: str, parts: list[int], schema: T.StructType, after: Row | None = None) -> "VersionedTable":
+        now = datetime.now(timezone.utc)
+        if after:
+            now = max(now, after["changed_at"].astimezone(timezone.utc) + timedelta(milliseconds=1))
+        self._add("runs", _RUNS, [(after["version"] + 1 if after else 0, now, operation, schema.json(), parts)])
+        return self
+
+    def _next(self, operation: str, parts: list[int], schema: T.StructType, after: Row) -> int:
+        self._record(operation, parts, schema, after)
+        return after["version"] + 1
 
     def versions(self) -> list[int]:
         """Versions that can still be read, oldest first."""
-        removed = self._removed()
-        return [e["version"] for e in self._entries() if e["version"] not in removed]
+        return [r["version"] for r in self._runs().select("version").orderBy("version").collect()]
 
     def latest_version(self) -> int:
-        entries = self._entries()
-        if not entries:
-            raise VersionNotFound(f"no versioned table at {self.path}")
-        return entries[-1]["version"]
-
-    def _entry(self, version: int) -> dict:
-        if version in self._removed():
-            raise VersionNotFound(f"version {version} of {self.path} was removed by retention")
-        for e in self._entries():
-            if e["version"] == version:
-                return e
-        raise VersionNotFound(f"version {version} of {self.path} does not exist")
+        return self._run()["version"]
 
     def schema(self, version: int | None = None) -> T.StructType:
-        e = self._entry(self.latest_version() if version is None else version)
-        return T.StructType.fromJson(json.loads(e["schema"]))
-
-    def _commit(self, operation: str, segments: list[str], schema: T.StructType,
-                metrics: dict | None = None) -> int:
-        entries = self._entries()
-        version = entries[-1]["version"] + 1 if entries else 0
-        now = datetime.now(timezone.utc)
-        if entries:
-            before = datetime.fromisoformat(entries[-1]["changed_at"])
-            now = max(now, before + timedelta(milliseconds=1))
-        entry = {"version": version, "changed_at": now.isoformat(), "operation": operation,
-                 "segments": segments, "schema": schema.json(), "metrics": metrics or {}}
-        self.fs.write_text(f"{self.path}/_log/{version:020d}.json", json.dumps(entry))
-        return version
+        return _schema(self._run(version))
 
     # ---------------------------------------------------------------- write
-    def _write_segment(self, df: DataFrame, max_records_per_file: int | None = None) -> str:
-        segment = f"{self.path}/data/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(segment)
-        self._created_segments.add(segment)
-        return segment
-
-    def overwrite(self, df: DataFrame, operation: str = "WRITE", *, new_schema: bool = False,
-                  max_records_per_file: int | None = None, metrics: dict | None = None) -> int:
+    def _write(self, df: DataFrame, max_records_per_file: int = 0) -> int:
+        part = uuid.uuid4().int >> 66
+        df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(f"{self.path}/rows/_part={part}")
+        self._written.add(part)
+        return part
+
+    def overwrite(self, df: DataFrame, operation: str = "WRITE", *, new_schema: bool = False, max_records_per_file: int = 0) -> int:
         """Replace the rows.  Rows are cast by position to the table schema
         (a column-count mismatch raises and leaves the table unchanged) unless
         ``new_schema`` replaces the schema too."""
-        schema = df.schema if new_schema else self.schema()
-        rows = df if new_schema else conform(df, schema)
-        segment = self._write_segment(rows, max_records_per_file)
-        return self._commit(operation, [segment], schema, metrics)
+        now = self._run()
+        schema = df.schema if new_schema else _schema(now)
+        return self._next(operation, [self._write(conform(df, schema), max_records_per_file)], schema, now)
 
-    def append(self, df: DataFrame, operation: str = "WRITE", *, max_records_per_file: int | None = None,
-               metrics: dict | None = None) -> int:
+    def append(self, df: DataFrame, operation: str = "WRITE", *, max_records_per_file: int = 0) -> int:
         """Add rows (cast by position to the table schema) as a new version."""
-        current = self._entry(self.latest_version())
-        schema = self.schema()
-        segment = self._write_segment(conform(df, schema), max_records_per_file)
-        return self._commit(operation, current["segments"] + [segment], schema, metrics)
+        now = self._run()
+        return self._next(operation, [*now["parts"], self._write(conform(df, _schema(now)), max_records_per_file)], _schema(now), now)
+
+    def delete(self, predicate: Column) -> int:
+        """Remove the rows for which ``predicate`` is true; parts without such rows are kept as they are."""
+        now = self._run()
+        rows = self._rows(now["parts"], _schema(now))
+        touched = [r["_part"] for r in rows.where(predicate).select("_part").distinct().collect()]
+        kept = [part for part in now["parts"] if part not in touched]
+        rest = [self._write(delete_where(self._rows(touched, _schema(now)).drop("_part"), predicate))] if touched else []
+        return self._next("DELETE", kept + rest, _schema(now), now)
 
     def delete_all(self, operation: str = "DELETE") -> int:
         """Remove every row; the schema stays and the version reads as empty."""
-        return self._commit(operation, [], self.schema())
+        now = self._run()
+        return self._next(operation, [], _schema(now), now)
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; no data is copied."""
-        e = self._entry(version)
-        schema = T.StructType.fromJson(json.loads(e["schema"]))
-        return self._commit("RESTORE", list(e["segments"]), schema, {"restored_version": version})
+        old = self._run(version)
+        return self._next("RESTORE", old["parts"], _schema(old), self._run())
 
     # ----------------------------------------------------------------- read
+    def _rows(self, parts: list[int], schema: T.StructType) -> DataFrame:
+        """Rows of ``parts`` with their ``_part``."""
+        columns = T.StructType([*schema.fields, T.StructField("_part", T.LongType())])
+        if not parts:
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(f"{self.path}/rows").where(F.col("_part").isin(parts))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version`` (default: the latest) exactly, as a bag."""
-        v = self.latest_version() if version is None else version
-        e = self._entry(v)
-        schema = T.StructType.fromJson(json.loads(e["schema"]))
-        if not e["segments"]:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*e["segments"])
-
-    def segments(self, version: int | None = None) -> list[str]:
-        return list(self._entry(self.latest_version() if version is None else version)["segments"])
+        run = self._run(version)
+        return self._rows(run["parts"], _schema(run)).drop("_part")
 
     def data_files(self, version: int | None = None) -> list[tuple[str, int]]:
         """Data files of a version with their sizes (metadata only)."""
-        files = []
-        for seg in self.segments(version):
-            files.extend(self.fs.data_files(seg))
-        return files
-
-    def _versions_frame(self) -> DataFrame:
-        removed = self._removed()
-        rows = [(e["version"], datetime.fromisoformat(e["changed_at"]), e["operation"])
-                for e in self._entries() if e["version"] not in removed]
-        return self.spark.createDataFrame(rows, "version BIGINT, changed_at TIMESTAMP, operation STRING")
-
-    def _readable_entries(self) -> list[dict]:
-        removed = self._removed()
-        return [e for e in self._entries() if e["version"] not in removed]
-
-    def _segment_rows(self, segments: list[str], schema: T.StructType, version: int, sign: int) -> DataFrame:
-        return (self.spark.read.schema(schema).parquet(*segments)
-                .withColumn("_version", F.lit(version).cast("bigint"))
-                .withColumn("_sign", F.lit(sign).cast("bigint")))
-
-    def _version_segments(self) -> DataFrame:
-        """(version, segment) pairs of the readable versions: small metadata."""
-        pairs = [(e["version"], seg) for e in self._readable_entries() for seg in e["segments"]]
-        return self.spark.createDataFrame(pairs, "version BIGINT, segment STRING")
-
-    def _file_stats(self) -> DataFrame:
-        """(segment, file, size, rows) for every data file of every listed segment.
-
-        Each distinct segment is read once, with no data columns, however many
-        versions list it.
+        return [file for part in self._run(version)["parts"] for file in self.fs.data_files(f"{self.path}/rows/_part={part}")]
+
+    def _changes(self, steps: DataFrame, schema: T.StructType) -> DataFrame:
+        """Per step and distinct row, how many copies more (or fewer) ``parts`` hold than ``before``.
+
+        ``steps`` has ``version``, ``before`` and ``parts``.  Parts that both name
+        cancel out and are not read.
         """
-        segments = sorted({seg for e in self._readable_entries() for seg in e["segments"]})
-        if not segments:
-            return self.spark.createDataFrame([], "segment STRING, file STRING, size BIGINT, rows BIGINT")
-        files = (self.spark.read.parquet(*segments)
-                 .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-                 .groupBy("file", "size").agg(F.count(F.lit(1)).alias("rows"))
-                 .withColumn("segment_id", F.element_at(F.split("file", "/"), -2)))
-        # Segment folders are named by unique ids, so a file's parent folder name identifies its segment.
-        located = self.spark.createDataFrame([(seg, seg.rstrip("/").rsplit("/", 1)[-1]) for seg in segments],
-                                             "segment STRING, segment_id STRING")
-        return files.join(located, "segment_id").select("segment", "file", "size", "rows")
-
-    def _saved_counts(self) -> dict[int, list[int]]:
-        """Rows, rows added and rows removed of the versions that were counted before."""
-        folder = f"{self.path}/_counts"
-        found = (json.loads(self.fs.read_text(f"{folder}/{name}")) for name in self.fs.list_names(folder) if name.endswith(".json"))
-        return {int(version): counts for saved in found for version, counts in saved.items()}
-
-    def _count_versions(self, steps: list[tuple[dict, dict]]) -> dict[int, list[int]]:
-        """Count each entry's rows, and those added and removed since the entry before it.
-
-        Segments that both list cancel out, so only changed ones are compared: a
-        signed count per distinct row, one grouping for all versions.
+        side = lambda own, other, sign: steps.select("version", F.explode(F.array_except(own, other)).alias("_part"), F.lit(sign).alias("_sign"))
+        changed = side("parts", "before", 1).union(side("before", "parts", -1))
+        parts = [r["_part"] for r in changed.select("_part").distinct().collect()]
+        return (self._rows(parts, schema).join(changed, "_part").groupBy("version", *schema.fieldNames())
+                .agg(F.sum("_sign").alias("_copies")).where("_copies <> 0"))
+
+    def diff(self, earlier: int, later: int) -> DataFrame:
+        """Distinct rows of which two versions hold a different number of copies (NULLs are equal).
+
+        ``change`` is ``added`` if ``later`` holds more of them and ``removed``
+        if it holds fewer; ``copies`` is the difference.
         """
-        parts = []
-        for prev, cur in steps:
-            for entry, other, sign in ((cur, prev, 1), (prev, cur, -1)):
-                changed = [s for s in entry["segments"] if s not in other["segments"]]
-                if changed:
-                    schema = T.StructType.fromJson(json.loads(entry["schema"]))
-                    parts.append(self._segment_rows(changed, schema, cur["version"], sign))
-        stats = self._segment_sizes(sorted({s for _, cur in steps for s in cur["segments"]}))
-        counts = {cur["version"]: [sum(stats.get(s, 0) for s in cur["segments"]), 0, 0] for _, cur in steps}
-        if parts:
-            rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-            cols = [c for c in rows.columns if c not in ("_version", "_sign")]
-            net = rows.groupBy("_version", *cols).agg(F.sum("_sign").alias("_net"))
-            changes = net.groupBy("_version").agg(F.sum(F.greatest("_net", F.lit(0))), F.sum(F.greatest(-F.col("_net"), F.lit(0))))
-            for version, added, removed in changes.collect():
-                counts[version][1:] = [added, removed]
-        return counts
-
-    def _segment_sizes(self, segments: list[str]) -> dict[str, int]:
-        """Rows per segment, from a scan without data columns."""
-        if not segments:
-            return {}
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        rows = self.spark.read.parquet(*segments).groupBy(folder).count().collect()
-        # Segment folders have unique names.
-        by_name = {name: count for name, count in rows}
-        return {s: by_name.get(s.rsplit("/", 1)[-1], 0) for s in segments}
+        old, new = self._run(earlier), self._run(later)
+        schema = _schema(new)
+        if schema != _schema(old):
+            raise ValueError(f"versions {earlier} and {later} have different columns")
+        step = self.spark.createDataFrame([(later, old["parts"], new["parts"])], "version BIGINT, before ARRAY<BIGINT>, parts ARRAY<BIGINT>")
+        return self._changes(step, schema).select(*schema.fieldNames(), F.when(F.col("_copies") > 0, "added").otherwise("removed").alias("change"),
+                                                  F.abs("_copies").alias("copies"))
+
+    def _count_versions(self, steps: DataFrame) -> list[tuple]:
+        """Rows, rows added and rows removed of each step's version."""
+        fields = {f.name: f for r in steps.select("columns").distinct().collect() for f in _schema(r).fields}
+        changes = (self._changes(steps, T.StructType(list(fields.values()))).groupBy("version")
+                   .agg(F.sum(F.greatest("_copies", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("_copies"), F.lit(0))).alias("removed")))
+        sizes = self._files(steps).groupBy("version").agg(F.sum("rows").alias("rows"))
+        counts = steps.select("version").join(sizes, "version", "left").join(changes, "version", "left").na.fill(0)
+        return [tuple(r) for r in counts.select("version", "rows", "added", "removed").collect()]
 
     def history(self) -> DataFrame:
         """One row per readable version: operation, rows, and rows added and
         removed against the version before, compared as bags of whole rows
         (NULLs equal).
 
-        A version is counted by the first call after it was written; the counts
-        are saved beside the log, so later calls read no old data.
+        A version is counted by the first call after it was written.
         """
-        entries, counts = self._readable_entries(), self._saved_counts()
-        before = [{**entries[0], "segments": []} if entries[0]["version"] == 0 else entries[0], *entries] if entries else []
-        new = [(prev, cur) for prev, cur in zip(before, entries) if cur["version"] not in counts]
+        # The oldest readable version has nothing before it, or nothing that can still be compared.
+        first = F.when(F.col("version") == 0, F.array().cast("array<bigint>")).otherwise(F.col("parts"))
+        steps = self._runs().withColumn("before", F.coalesce(F.lag("parts").over(Window.orderBy("version")), first))
+        new = self._count_versions(steps.join(self._table("counts", _COUNTS), "version", "left_anti"))
         if new:
-            found = self._count_versions(new)
-            self.fs.write_text(f"{self.path}/_counts/{uuid.uuid4().hex}.json", json.dumps(found))
-            counts |= found
-        rows = [(e["version"], datetime.fromisoformat(e["changed_at"]), e["operation"], *counts[e["version"]]) for e in entries]
-        return self.spark.createDataFrame(rows, "version BIGINT, changed_at TIMESTAMP, operation STRING, "
-                                                "num_rows BIGINT, rows_added BIGINT, rows_removed BIGINT")
+            self._add("counts", _COUNTS, new)
+        return self._runs().select("version", "changed_at", "operation").join(self._table("counts", _COUNTS), "version")
+
+    def _files(self, runs: DataFrame) -> DataFrame:
+        """``version``, ``file``, ``size`` and ``rows`` of every data file that holds rows of ``runs``."""
+        held = runs.select("version", F.explode("parts").alias("_part"))
+        parts = [r["_part"] for r in held.select("_part").distinct().collect()]
+        if not parts:
+            return self.spark.createDataFrame([], "version BIGINT, file STRING, size BIGINT, rows BIGINT")
+        files = (self._rows(parts, self.schema()).groupBy("_part", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+                 .agg(F.count(F.lit(1)).alias("rows")))
+        return held.join(files, "_part").drop("_part")
 
     def file_profile(self) -> DataFrame:
         """Per readable version: number of data files holding rows, their bytes, and rows."""
-        per_version = (self._version_segments().join(self._file_stats(), "segment")
-                       .groupBy("version").agg(F.count(F.lit(1)).cast("bigint").alias("num_files"),
-                                               F.sum("size").cast("bigint").alias("size_in_bytes"),
-                                               F.sum("rows").cast("bigint").alias("num_rows")))
-        meta = self._versions_frame().select("version")
-        return (meta.join(per_version, "version", "left")
-                .select("version", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
-                                     for c in ("num_files", "size_in_bytes", "num_rows")]))
+        sums = {"num_files": F.count("file"), "size_in_bytes": F.sum("size"), "num_rows": F.sum("rows")}
+        per_version = self._files(self._runs()).groupBy("version").agg(*(value.alias(name) for name, value in sums.items()))
+        return self._runs().select("version").join(per_version, "version", "left").na.fill(0)
 
     # ------------------------------------------------------------ retention
-    def expired_segments(self) -> list[str]:
-        """Folders that only removed versions list and that are still on storage.
+    def expired_folders(self) -> list[str]:
+        """Folders on storage whose rows belong to removed versions only.
 
         :meth:`vacuum` deletes folders written by the same run; those of earlier
         runs stay until the storage's owner deletes what this returns.
         """
-        removed = self._removed()
-        listed = {s for e in self._readable_entries() for s in e["segments"]}
-        expired = {s for e in self._entries() if e["version"] in removed for s in e["segments"]} - listed
-        return sorted(s for s in expired if self.fs.exists(s))
+        parts = self._table("runs", _RUNS).select(F.explode("parts").alias("part"))
+        held = self._runs().select(F.explode("parts").alias("part"))
+        folders = [f"{self.path}/rows/_part={r['part']}" for r in parts.distinct().join(held, "part", "left_anti").orderBy("part").collect()]
+        return [folder for folder in folders if self.fs.exists(folder)]
 
-    def vacuum(self, retain_hours: float = DEFAULT_RETAIN_HOURS, force: bool = False,
-               now: datetime | None = None) -> DataFrame:
-        """Remove versions superseded more than ``retain_hours`` ago.
+    def vacuum(self, retain_hours: float = DEFAULT_RETAIN_HOURS, force: bool = False, now: datetime | None = None) -> DataFrame:
+        """Remove versions superseded more than ``retain_hours`` ago; return the surviving ones.
 
         The latest version always survives.  A retention under the 7-day
         default raises unless ``force`` is set, and then nothing is removed.
-        Segments no surviving version lists are deleted when this table
-        object wrote them in this run; older ones are left for the storage
-        owner (see :meth:`expired_segments`), but their versions can no longer
-        be read either way.
-        Returns the surviving version numbers.
+        Removed versions can no longer be read; see :meth:`expired_folders` for
+        their data.
         """
         if retain_hours < DEFAULT_RETAIN_HOURS and not force:
             raise ValueError(f"retention of {retain_hours} hours is under the {DEFAULT_RETAIN_HOURS}-hour "
                              "guard; pass force=True to allow it")
-        now = now or datetime.now(timezone.utc)
-        cutoff = now - timedelta(hours=retain_hours)
-        removed = self._removed()
-        entries = [e for e in self._entries() if e["version"] not in removed]
-        survivors, expired = [], []
-        for i, e in enumerate(entries):
-            if i == len(entries) - 1:
-                survivors.append(e)
-                continue
-            superseded_at = datetime.fromisoformat(entries[i + 1]["changed_at"])
-            (survivors if superseded_at > cutoff else expired).append(e)
-        for e in expired:
-            self.fs.write_text(f"{self.path}/_log/removed-{e['version']:020d}.json",
-                               json.dumps({"version": e["version"], "removed_at": now.isoformat()}))
-        still_listed = {s for e in survivors for s in e["segments"]}
-        for e in expired:
-            for seg in e["segments"]:
-                if seg not in still_listed and seg in self._created_segments:
-                    self.fs.delete_created(seg)
-                    self._created_segments.discard(seg)
-        return self.spark.createDataFrame([(e["version"],) for e in survivors], "version BIGINT")
+        cutoff = (now or datetime.now(timezone.utc)) - timedelta(hours=retain_hours)
+        superseded = self._runs().select("version", F.lead("changed_at").over(Window.orderBy("version")).alias("superseded_at"))
+        expired = [(r["version"],) for r in superseded.where(F.col("superseded_at") <= F.lit(cutoff)).collect()]
+        if expired:
+            self._add("expired", _VERSIONS, expired)
+        for folder in self.expired_folders():
+            part = int(folder.rsplit("=", 1)[1])
+            if part in self._written:
+                self.fs.delete_created(folder)
+                self._written.discard(part)
+        return self._runs().select("version")
+
+
+def _schema(run: Row) -> T.StructType:
+    return T.StructType.fromJson(json.loads(run["columns"]))
 
 
 def target_file_count(total_bytes: int, target_bytes: int, current_files: int | None = None) -> int:

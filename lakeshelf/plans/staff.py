@@ -90,6 +90,11 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 1) -> Data
     return staff_versions(spark, data_dir).read(version)
 
 
+def snapshot_diff(spark: SparkSession, data_dir: str, earlier: int = 1, later: int = 2) -> DataFrame:
+    """Rows that the employee table gained or lost between two versions, with the number of copies."""
+    return staff_versions(spark, data_dir, through=max(earlier, later, 2)).diff(earlier, later)
+
+
 def snapshot_restore(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
     """Restore ``version`` after versions 0-3, recorded as version 4."""
     table = staff_versions(spark, data_dir, through=3)
@@ -148,6 +153,12 @@ RAISED_STAFF_SQL = """
 SELECT id, name, CASE WHEN starts_with(name, 'A') THEN salary + 100 ELSE salary END AS salary FROM staff
 """
 
+STAFF_CHANGED_BY_RAISE_SQL = f"""
+SELECT id, name, salary, CASE WHEN sum(n) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(sum(n)) AS BIGINT) AS copies
+FROM (SELECT *, 1 AS n FROM ({RAISED_STAFF_SQL}) UNION ALL SELECT *, -1 AS n FROM staff)
+GROUP BY id, name, salary HAVING sum(n) <> 0
+"""
+
 STAFF_AFTER_DELETE_SQL = "SELECT id, name, salary FROM staff WHERE NOT coalesce(salary < 50000, false)"
 
 SURVIVING_VERSIONS_SQL = "SELECT CAST(v AS BIGINT) AS version FROM range(6) t(v)"

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshelf.plans import layout, staff
+from lakeshelf.plans import erasure, layout, staff
 from lakeshelf.plans.snapshots import VersionedTable, VersionNotFound
 from lakeshelf.schemas import STAFF
 from lakeshelf.sources.tables import SchemaMismatch
@@ -63,7 +63,7 @@ def test_history_counts_a_version_once(spark, tmp_path, monkeypatch):
     table.append(rows)
     counted = []
     count = VersionedTable._count_versions
-    monkeypatch.setattr(VersionedTable, "_count_versions", lambda self, new: counted.extend(e["version"] for _, e in new) or count(self, new))
+    monkeypatch.setattr(VersionedTable, "_count_versions", lambda self, new: counted.extend(r.version for r in new.collect()) or count(self, new))
     for _ in range(2):
         got = sorted((r.version, r.num_rows, r.rows_added, r.rows_removed) for r in table.history().collect())
         assert got == [(0, 3, 3, 0), (1, 6, 3, 0)]
@@ -167,3 +167,52 @@ def test_zorder_files_cover_small_boxes(spark):
     mean_share = sum(b.area for b in boxes) / len(boxes) / (64 * 64)
     assert mean_share < 0.25  # a scattered layout would give each file nearly the whole grid
     assert bag(table.read()) == sorted(rows, key=repr)
+
+
+def test_diff_counts_copies_of_whole_rows(scenario):
+    """Repeated rows and NULLs; a restored version differs in nothing."""
+    raised = [(1, "Adam", 100.0, "removed", 1), (1, "Adam", 200.0, "added", 1), (8, "Ava", 800.0, "removed", 2), (8, "Ava", 900.0, "added", 2)]
+    assert bag(scenario.diff(1, 2)) == sorted(raised, key=repr)
+    swapped = {"added": "removed", "removed": "added"}
+    assert bag(scenario.diff(2, 1)) == sorted(((*r[:3], swapped[r[3]], r[4]) for r in raised), key=repr)
+    assert bag(scenario.diff(2, 5)) == bag(scenario.diff(0, 3)) == []
+    assert sum(r.copies for r in scenario.diff(3, 4).collect()) == 9
+
+
+def test_diff_of_unknown_and_removed_versions_raises(spark, staff_dir):
+    table = staff.staff_versions(spark, staff_dir, f"{scratch()}/staff", through=3)
+    with pytest.raises(VersionNotFound):
+        table.diff(1, 9)
+    table.vacuum(retain_hours=0, force=True)
+    with pytest.raises(VersionNotFound):
+        table.diff(1, 3)
+
+
+def test_vacuum_deletes_the_rows_of_removed_versions(spark, staff_dir):
+    table = staff.staff_versions(spark, staff_dir, f"{scratch()}/staff")
+    table.vacuum(retain_hours=0, force=True)
+    assert bag(spark.read.parquet(f"{table.path}/rows").drop("_part")) == RAISED and table.expired_folders() == []
+
+
+# Made-up orders of three customers, one written in several ways.
+ERASED = [" c00000017", "C00000017", "C00000017 "]
+KEPT = ["C0000001", "C000000170", "\tC00000017", None, None]
+
+
+def test_erasing_a_customer_leaves_no_row_in_any_file(spark):
+    table = VersionedTable.create_as(spark, f"{scratch()}/t", spark.createDataFrame([(c, 1) for c in ERASED + KEPT], "customer_id string, n int"))
+    table.append(spark.createDataFrame([("other", 2)], "customer_id string, n int"))
+    kept = bag(spark.createDataFrame([(c, 1) for c in KEPT] + [("other", 2)], "customer_id string, n int"))
+    for _ in range(2):
+        erasure.erase_customer(table, "C00000017")
+        assert bag(table.read()) == bag(spark.read.parquet(f"{table.path}/rows").drop("_part")) == kept
+        with pytest.raises(VersionNotFound):
+            table.read(1)
+
+
+def test_erasing_names_the_rows_that_an_earlier_run_wrote(spark):
+    path = f"{scratch()}/t"
+    VersionedTable.create_as(spark, path, spark.createDataFrame([("C1", 1), ("C2", 1)], "customer_id string, n int"))
+    with pytest.raises(erasure.RowsRemain, match="_part="):
+        erasure.erase_customer(VersionedTable(spark, path), "C1")
+    assert bag(VersionedTable(spark, path).read()) == [("C2", 1)]
