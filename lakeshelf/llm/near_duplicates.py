@@ -31,6 +31,8 @@ from lakeshelf.session import new_work_dir
 THRESHOLD = 75
 #: Estimates this far below the threshold, over five standard errors, are not compared in full.
 MARGIN = 0.2
+#: Words of 64 bits in the filter for texts of families.
+FILTER_WORDS = 1 << 18
 #: Shingles of a family, or of a part of it, that a task holds.
 PART_SHINGLES = 2_000_000
 
@@ -79,8 +81,9 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
         rest = rest[100 * np.minimum(size[rest], size[i]) >= THRESHOLD * np.maximum(size[rest], size[i])]
         if not len(rest):
             continue
-        likely = set_sketch.similarity((rows[rest] == rows[i]).sum(axis=1))
-        rest = rest[likely >= THRESHOLD / 100 - MARGIN]
+        larger, equal = (rows[rest] > rows[i]).sum(axis=1), (rows[rest] == rows[i]).sum(axis=1)
+        smaller = set_sketch.REGISTERS - larger - equal
+        rest = rest[set_sketch.reaches(THRESHOLD / 100 - MARGIN, larger, equal, smaller, size[rest], size[i])]
         if not len(rest):
             continue
         present[local[i]] = True
@@ -99,6 +102,17 @@ def _link(family: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": family["set"], "b": first})[lambda links: links["a"] != links["b"]]
 
 
+def _among(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Texts whose ``text_key`` may be among ``keys``, found without moving them.
+
+    Keys set bits of a filter that has ``FILTER_WORDS`` words at most.  Other texts
+    whose bit is set pass too; the more keys, the more of them.
+    """
+    word = F.pmod(F.shiftright("text_key", 6), F.lit(FILTER_WORDS))
+    filled = keys.groupBy(word.alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(text_key & 63)))").alias("_bits"))
+    return texts.join(F.broadcast(filled), (word == F.col("_word")) & F.expr("shiftright(_bits, int(text_key & 63)) & 1 = 1"), "left_semi")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose sets of five-word shingles have 75 % or more of their union in common.
 
@@ -130,7 +144,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .where("parts = 1 or own <> other")
              .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "set", "family",
                      F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("part")))
-    links = (texts.join(dealt, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    # Rows that repeat an id and text are alike and needed once.
+    links = (_among(texts, members.select("text_key")).join(dealt, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+             .dropDuplicates(["doc_id", "text_key", "part"])
              .select("family", "part", "set", "text").mapInArrow(_gather, "family long, part string, set long, shingles binary")
              .groupBy("family", "part").applyInPandas(_link, "a long, b long"))
     groups = components(links)

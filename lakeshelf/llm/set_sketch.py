@@ -68,12 +68,34 @@ def bands(rows: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarity(agreeing: np.ndarray, size: int = REGISTERS) -> np.ndarray:
-    """Likeliest similarity of two sets that agree in so many registers.
+def _step_chance(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance that one set's register is larger, by the share of the union that can cause it, and its slope."""
+    part = (BASE - 1) / BASE
+    return -np.log1p(-share * part) / np.log(BASE), part / (1 - share * part) / np.log(BASE)
 
-    Registers agree if the sets share their minimum (chance j) or else by falling
-    into the same step, whose chance for independent minima is (b - 1) / (b + 1).
-    The binomial likelihood peaks where the expected share meets the observed one.
+
+def reaches(level: float | np.ndarray, larger: np.ndarray, equal: np.ndarray, smaller: np.ndarray,
+            size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
+    """Whether the likeliest similarity of two sets is ``level`` or more.
+
+    ``larger``, ``equal`` and ``smaller`` count the registers by how those of the
+    first set compare with the second's; both set sizes are known.  The logarithm of
+    their joint likelihood is concave in the similarity (O. Ertl, SetSketch, 2021),
+    so its slope at ``level`` tells on which side the peak lies.
     """
-    by_chance = (BASE - 1) / (BASE + 1)
-    return np.clip((agreeing / size - by_chance) / (1 - by_chance), 0, 1)
+    u, v = size / (size + other_size), other_size / (size + other_size)
+    up, up_slope = _step_chance(np.maximum(u - v * level, 1e-9))
+    down, down_slope = _step_chance(np.maximum(v - u * level, 1e-9))
+    up_slope, down_slope = v * up_slope, u * down_slope
+    rises = equal * (up_slope + down_slope) / np.maximum(1 - up - down, 1e-9) >= larger * up_slope / up + smaller * down_slope / down
+    return rises & (level <= np.minimum(u, v) / np.maximum(u, v))
+
+
+def similarity(larger: np.ndarray, equal: np.ndarray, smaller: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    """Likeliest similarity of two sets, see :func:`reaches`; it is at most the ratio of their sizes."""
+    low, high = np.zeros(len(equal)), np.minimum(size, other_size) / np.maximum(size, other_size)
+    for _ in range(20):
+        middle = (low + high) / 2
+        above = reaches(middle, larger, equal, smaller, size, other_size)
+        low, high = np.where(above, middle, low), np.where(above, high, middle)
+    return (low + high) / 2
