@@ -46,10 +46,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     inner products stay below 2 ** 53.  Queries are the rows for which
     ``is_query`` holds; all rows but those with the query's own id are matched
     against them.  Ties go to smaller ids.  Repeated rows count once.  Vectors
-    are compared with those of their own length; null ids, null vectors and
-    vectors with null components take no part.
+    are compared with those of their own length; null ids, null or
+    empty vectors and vectors with null components take no part.
     """
-    rows = (vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
+    rows = (vectors.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
             .select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"), F.size("vector").alias("length"), is_query.alias("asked")))
     counts = {r["length"]: r["n"] for r in rows.where("asked").groupBy("length").agg(F.countDistinct("id").alias("n")).collect()}
     found = []

@@ -3,8 +3,11 @@
 A logistic model over words and word openings is fitted to labelled texts.  For
 every labelled text that names a group (a nationality, religion, gender, ...) a
 counterfactual twin is made with the name swapped for another of its kind, and
-the difference between both scores is penalised.  Words of identity that merely
-co-occur with abuse thus carry no weight, and neutral mentions are left alone.
+the difference between both scores is penalised.  Texts that name no group get
+either of two names inserted instead, so names also count alike where the labelled
+texts lack them: they share their openings with other words.  Words of identity
+that merely co-occur with abuse thus carry no weight, and neutral mentions are left
+alone.
 
 The model is fitted on the driver from a bounded sample of labelled rows; the
 scoring runs over every row, in Python workers that hold only the model.
@@ -55,6 +58,18 @@ def swap_identities(words: list[bytes], groups: dict[str, tuple[str, ...]]) -> l
     return [other.get(w, w) for w in words] if other.keys() & set(words) else None
 
 
+def name_groups(words: list[bytes], groups: dict[str, tuple[str, ...]]) -> tuple[list[bytes], list[bytes]]:
+    """The words with group names, and the same with each name swapped for the next of its kind.
+
+    Words without a name get one, chosen by a hash of the words.
+    """
+    if not (swapped := swap_identities(words, groups)) and any(groups.values()):
+        names = [name.encode() for terms in groups.values() for name in terms]
+        words = [*words, names[crc32(b" ".join(words)) % len(names)]]
+        swapped = swap_identities(words, groups)
+    return words, swapped or words
+
+
 def _feature_array(words: list[bytes] | None) -> bytes:
     found = {h for w in set(words or ()) for h in _hashes(w)}
     return np.array(sorted(found), np.uint32).tobytes()
@@ -64,11 +79,9 @@ def _training_features(groups: dict[str, tuple[str, ...]]) -> Callable:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [plain_words(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "toxic": batch["toxic"],
-                "features": [_feature_array(w) for w in words],
-                "swapped": [s and _feature_array(s) for s in (swap_identities(w, groups) for w in words)],
-            })
+            named, swapped = zip(*(name_groups(w, groups) for w in words)) if words else ((), ())
+            yield pd.DataFrame({"toxic": batch["toxic"], **{
+                column: [_feature_array(w) for w in texts] for column, texts in (("features", words), ("named", named), ("swapped", swapped))}})
     return extract
 
 
@@ -113,10 +126,11 @@ def _telling_features(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_rows(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.ndarray,
-             fairness: float = 1.0, ridge: float = 0.002, steps: int = 1000) -> ToxicityModel:
+             fairness: float = 1.0, ridge: float = 0.002, steps: int = 1000, named: list[np.ndarray] | None = None) -> ToxicityModel:
     """Fit weights to hashed rows by accelerated gradient descent.
 
-    ``fairness`` weighs the mean squared score change (in log-odds) between a
+    ``swapped`` are the counterfactual twins of ``named``, or of ``features`` if
+    these name the groups themselves.  ``fairness`` weighs the mean squared score change (in log-odds) between a
     text and its counterfactual twin; ``ridge`` the squared weights.  Without
     rows of both labels every text gets the share of toxic rows, or 0.5.
     """
@@ -127,7 +141,9 @@ def fit_rows(features: list[np.ndarray], swapped: list[np.ndarray | None], toxic
     vocabulary = _telling_features(features, toxic)
     x = _Rows(features, vocabulary)
     twins = [i for i, s in enumerate(swapped) if s is not None]
-    before, after = _Rows([features[i] for i in twins], vocabulary), _Rows([swapped[i] for i in twins], vocabulary)
+    pairs = [((named or features)[i], swapped[i]) for i in twins]
+    # What both have in common changes nothing between them.
+    before, after = (_Rows([np.setdiff1d(p[side], p[1 - side]) for p in pairs], vocabulary) for side in (0, 1))
     weigh = np.where(toxic == 1, 1 / toxic.sum(), 1 / (n - toxic.sum())) ** 0.5  # the rarer label counts more
     weigh /= weigh.sum()
     largest = max(np.bincount(x.row, minlength=n).max(), 1)
@@ -155,14 +171,14 @@ def fit(labelled: DataFrame, identity_terms: dict[str, tuple[str, ...]] | None =
     :func:`lakeshelf.llm.sampling.labelled_texts` gives it.
     """
     rows = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-            .mapInPandas(_training_features(identity_terms or IDENTITY_TERMS), "toxic int, features binary, swapped binary")
+            .mapInPandas(_training_features(identity_terms or IDENTITY_TERMS), "toxic int, features binary, named binary, swapped binary")
             .toPandas())
-    arrays = [[None if v is None else np.frombuffer(v, np.uint32) for v in rows[c]] for c in ("features", "swapped")]
-    return fit_rows(*arrays, rows["toxic"].to_numpy(float), fairness)
+    features, named, swapped = ([np.frombuffer(v, np.uint32) for v in rows[c]] for c in ("features", "named", "swapped"))
+    return fit_rows(features, swapped, rows["toxic"].to_numpy(float), fairness, named=named)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
-    """Add a column with each text's toxicity from 0 to 1; null texts score as empty ones."""
+    """Add a column with each text's toxicity from 0 to 1, or replace it; null texts score as empty ones."""
     @F.pandas_udf("double")
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         class Known(dict):
