@@ -70,18 +70,23 @@ def name_groups(words: list[bytes], groups: dict[str, tuple[str, ...]]) -> tuple
     return words, swapped or words
 
 
-def _feature_array(words: list[bytes] | None) -> bytes:
-    found = {h for w in set(words or ()) for h in _hashes(w)}
-    return np.array(sorted(found), np.uint32).tobytes()
+def _features(words: list[bytes]) -> set[int]:
+    return {h for w in set(words) for h in _hashes(w)}
+
+
+def _feature_array(words: list[bytes], without: list[bytes] = ()) -> bytes:
+    """Features of the words that those of ``without`` lack."""
+    return np.array(sorted(_features(words) - _features(without)), np.uint32).tobytes()
 
 
 def _training_features(groups: dict[str, tuple[str, ...]]) -> Callable:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [plain_words(t) for t in batch["text"]]
-            named, swapped = zip(*(name_groups(w, groups) for w in words)) if words else ((), ())
-            yield pd.DataFrame({"toxic": batch["toxic"], **{
-                column: [_feature_array(w) for w in texts] for column, texts in (("features", words), ("named", named), ("swapped", swapped))}})
+            pairs = [name_groups(w, groups) for w in words]
+            # Of a pair, only what differs counts.
+            yield pd.DataFrame({"toxic": batch["toxic"], "features": [_feature_array(w) for w in words],
+                                "named": [_feature_array(a, without=b) for a, b in pairs], "swapped": [_feature_array(b, without=a) for a, b in pairs]})
     return extract
 
 
