@@ -7,6 +7,8 @@ task and shuffles only one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,13 +67,12 @@ def approx_quantiles_by(df: DataFrame, key, value: str, probabilities: list[floa
                     *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]))
 
 
-def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
-                      ranges: int | None = None) -> DataFrame:
-    """Add ``name``: the maximum of ``value_col`` over all rows with a smaller
-    ``order_col`` (NULL for the first row), ``order_col`` being unique.
+def _prefix_before(df: DataFrame, order_col: str, value_col: str, name: str, ranges: int | None,
+                   total: Callable[[Column], Column], join: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``name``: ``total`` of ``value_col`` over all rows with a smaller ``order_col``, which is unique.
 
     A distributed prefix scan: rows are range-partitioned by ``order_col``,
-    each range's maximum is taken (one row per range), a running maximum over
+    each range's total is taken (one row per range), a running total over
     those few rows gives each range the carry-in from the ranges before it,
     and a window inside each range finishes the scan.  No task holds more
     than one range, and only ``ranges`` rows are broadcast.
@@ -82,16 +83,42 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     path = new_work_dir(spark, "ranges")
     df.repartitionByRange(n, order_col).withColumn("__range", F.spark_partition_id()).write.parquet(path)
     parted = spark.read.parquet(path)
-    per_range = parted.groupBy("__range").agg(F.max(value_col).alias("__range_max"))
+    per_range = parted.groupBy("__range").agg(total(F.col(value_col)).alias("__total"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select("__range", F.max("__range_max").over(before).alias("__carry"))
+    carry = per_range.select("__range", total(F.col("__total")).over(before).alias("__carry"))
     inside = Window.partitionBy("__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (parted.withColumn("__inside", F.max(value_col).over(inside))
+    return (parted.withColumn("__inside", total(F.col(value_col)).over(inside))
             .join(F.broadcast(carry), "__range")
-            .withColumn(name, F.greatest(F.col("__carry"), F.col("__inside")))
+            .withColumn(name, join(F.col("__carry"), F.col("__inside")))
             .drop("__range", "__carry", "__inside"))
 
 
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the maximum of ``value_col`` over all rows with a smaller ``order_col`` (NULL for the first row).
+
+    ``order_col`` is unique, NULL being the least.
+    """
+    return _prefix_before(df, order_col, value_col, name, ranges, F.max, F.greatest)
+
+
+def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over all rows with a smaller ``order_col`` (0 for the first row).
+
+    ``order_col`` is unique, NULL being the least.
+    """
+    return _prefix_before(df, order_col, value_col, name, ranges, F.sum,
+                          lambda carry, inside: F.coalesce(carry, F.lit(0)) + F.coalesce(inside, F.lit(0)))
+
+
+def count_lower(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows have a lower ``value``, NULL being the lowest.
+
+    Rows are counted per distinct value before these are sorted.
+    """
+    counts = prefix_sum_before(df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")), value, "__n", name)
+    return df.join(counts.select(F.col(value).alias("__value"), name), F.col(value).eqNullSafe(F.col("__value")), "left").drop("__value")
+
+
 def next_in_group(df: DataFrame, group: str, order: str, name: str, ranges: int | None = None) -> DataFrame:
     """Add ``name``: the next greater ``order`` in the row's ``group``, NULL in its last row.
 

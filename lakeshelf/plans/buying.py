@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf import functions as fx
-from lakeshelf.plans.customers import SITE_TYPE, customers
-from lakeshelf.plans.orders import order_lines, orders
+from lakeshelf.operators.aggregates import count_lower
+from lakeshelf.plans.customers import COUNTRY_TEXT, SITE_TYPE, customers, profile_fields
+from lakeshelf.plans.orders import catalog, order_lines, orders
 from lakeshelf.session import create_work_database, new_work_dir
 
 
@@ -77,6 +78,41 @@ def site_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("site_type").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, revenue and buyers by customer country, book category and month, with every subtotal.
+
+    Lines are summed per customer, book and month before countries and categories
+    are looked up and before each row is repeated for the eight subtotals.
+    """
+    month = fx.month_start(fx.utc_day("order_timestamp")).alias("month")
+    sold = (order_lines(orders(spark, data_dir), "customer_id", "order_timestamp")
+            .groupBy("customer_id", "book_id", month).agg(F.sum("quantity").alias("copies"), F.sum("subtotal").alias("revenue")))
+    countries = profile_fields(customers(spark, data_dir), country="$.address.country")
+    labelled = sold.join(countries, "customer_id", "left").join(catalog(spark, data_dir).select("book_id", "category"), "book_id", "left")
+    sides = {"country": "all_countries", "category": "all_categories", "month": "all_months"}
+    return (labelled.cube(*sides)
+            .agg(*((F.grouping(side) == 1).alias(flag) for side, flag in sides.items()),
+                 F.sum("copies").alias("copies"), F.sum("revenue").alias("revenue"), F.countDistinct("customer_id").alias("buyers")))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's scores from 1 to 5 for how recently, how often and for how much they ordered.
+
+    A score says in which fifth of all customers the value lies, counting those
+    with a strictly lower one.
+    """
+    order = (orders(spark, data_dir).where("customer_id IS NOT NULL AND order_id IS NOT NULL")
+             .groupBy("customer_id", "order_id").agg(F.max("order_timestamp").alias("at"), F.max("total").alias("total")))
+    path = new_work_dir(spark, "customer-scores")
+    (order.groupBy("customer_id").agg(fx.utc_day(F.max("at")).alias("last_order_date"), F.count(F.lit(1)).alias("orders"),
+                                      F.sum(F.coalesce("total", F.lit(0))).alias("spend")).write.parquet(path))
+    scored = spark.read.parquet(path)
+    number = scored.count()
+    for value, score in (("last_order_date", "recency_score"), ("orders", "frequency_score"), ("spend", "spend_score")):
+        scored = count_lower(scored, value, score).withColumn(score, F.expr(f"int(1 + 5 * {score} div {number})") if number else F.lit(0))
+    return scored.select("customer_id", "last_order_date", "orders", "spend", "recency_score", "frequency_score", "spend_score")
+
+
 # Expected results as SQL (DuckDB dialect, input tables as views by name).
 
 BOOKS_BOUGHT_TOGETHER_SQL = """
@@ -113,3 +149,29 @@ SELECT c.site_type, count(*) AS orders, CAST(sum(total) AS BIGINT) AS revenue
 FROM book_orders o LEFT JOIN (SELECT customer_id, {SITE_TYPE} AS site_type FROM customer_feed) c ON o.customer_id = c.customer_id
 GROUP BY 1
 """
+
+SALES_CUBE_SQL = f"""
+WITH lines AS (
+  SELECT o.customer_id, {COUNTRY_TEXT} AS country, k.category, b.quantity, b.subtotal,
+         CAST(date_trunc('month', make_timestamp(order_timestamp * 1000000)) AS DATE) AS month
+  FROM (SELECT customer_id, order_timestamp, unnest(books) AS b FROM book_orders) o
+  LEFT JOIN customer_feed c ON o.customer_id = c.customer_id LEFT JOIN book_catalog k ON b.book_id = k.book_id)
+SELECT country, category, month, grouping(country) = 1 AS all_countries, grouping(category) = 1 AS all_categories, grouping(month) = 1 AS all_months,
+       CAST(sum(quantity) AS BIGINT) AS copies, CAST(sum(subtotal) AS BIGINT) AS revenue, count(DISTINCT customer_id) AS buyers
+FROM lines GROUP BY CUBE (country, category, month)
+"""
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH placed AS (
+  SELECT customer_id, order_id, max(order_timestamp) AS placed_at, max(total) AS total
+  FROM book_orders WHERE customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2),
+customers AS (
+  SELECT customer_id, CAST(make_timestamp(max(placed_at) * 1000000) AS DATE) AS last_order_date, count(*) AS orders,
+         CAST(sum(coalesce(total, 0)) AS BIGINT) AS spend FROM placed GROUP BY 1),
+ranked AS (
+  SELECT *, rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1 AS r, rank() OVER (ORDER BY orders) - 1 AS f,
+         rank() OVER (ORDER BY spend) - 1 AS m, count(*) OVER () AS n FROM customers)
+SELECT customer_id, last_order_date, orders, spend, CAST(1 + 5 * r // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * f // n AS INTEGER) AS frequency_score, CAST(1 + 5 * m // n AS INTEGER) AS spend_score
+FROM ranked
+"""

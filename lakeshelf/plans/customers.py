@@ -75,6 +75,8 @@ def _json_text(path: str) -> str:
     return f"CASE WHEN json_valid(profile) THEN json_extract_string(profile, '{path}') END"
 
 
+COUNTRY_TEXT = _json_text("$.address.country")
+
 CUSTOMER_PROFILE_FIELDS_SQL = f"""
 SELECT customer_id, {_json_text('$.first_name')} AS first_name, {_json_text('$.last_name')} AS last_name,
        {_json_text('$.address.city')} AS city, {_json_text('$.address.country')} AS country
