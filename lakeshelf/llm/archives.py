@@ -39,6 +39,12 @@ _RECORDS = """record_id string, uri string, record_type string, refers_to string
     payload_digest string, payload_bytes long, payload binary"""
 
 
+def storage_uri(path: str) -> str:
+    """The path as :mod:`pyarrow.fs` names it: Spark's ``s3a`` and ``s3n`` stores are ``s3`` there."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3{mark}{rest}" if scheme in ("s3a", "s3n") else path
+
+
 def _record(page: dict) -> bytes:
     """One WARC record: the page itself, or a reference to the page that has its payload."""
     revisit = page["refers_to"] is not None
@@ -63,7 +69,7 @@ def _writer(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that runs again writes another file; only files of finished tasks are listed.
         name = f"{folder}/{uuid.uuid4().hex}.wacz"
-        store, path = fs.FileSystem.from_uri(name)
+        store, path = fs.FileSystem.from_uri(storage_uri(name))
         places, at = [], 0
         with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
             with archive.open(DATA, "w", force_zip64=True) as data:
@@ -91,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     spark = pages.sparkSession
     target = f"{folder if ':' in folder else f'file://{folder}'}/archives"
-    store, path = fs.FileSystem.from_uri(target)
+    store, path = fs.FileSystem.from_uri(storage_uri(target))
     store.create_dir(path, recursive=True)
     rows = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha1("payload"))
     shared = (rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
@@ -139,7 +145,7 @@ def zip_members(source, size: int) -> dict[str, tuple[int, int]]:
 
 
 def _open(path: str):
-    store, inner = fs.FileSystem.from_uri(path)
+    store, inner = fs.FileSystem.from_uri(storage_uri(path))
     file = store.open_input_file(inner)
     return file, lambda offset, length: file.read_at(length, offset)
 

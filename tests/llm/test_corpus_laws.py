@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import queries, sampling, top_k, toxicity, url_rules
+from lakeshelf.llm import archives, queries, top_k, toxicity, url_rules
 from lakeshelf.session import read_input
 
 
@@ -70,3 +70,13 @@ def test_vectors_without_components_have_no_match(spark, empty):
     asked = F.col("vec_id") % 50 == 0
     assert [tuple(r) for r in top_k.top_k(rows, asked, k=1).collect()] == [(50, 1, 2, 6)]
     assert top_k.top_k(rows.limit(0), asked).collect() == []
+
+
+@pytest.mark.parametrize("path, uri", [("s3a://bucket/a b", "s3://bucket/a b"), ("s3n://x", "s3://x"), ("file:/tmp/s3a://x", "file:/tmp/s3a://x"), ("hdfs://host/x", "hdfs://host/x")])
+def test_archives_name_stores_as_their_reader_does(path, uri):
+    assert archives.storage_uri(path) == uri
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert archives.read_archives(archives.write_archives(pages, str(tmp_path / "a"))).collect() == []
