@@ -21,10 +21,12 @@ JOBS = {
     "all_country_daily_books": declared.all_country_daily_books,
     "approx_daily_buyers": orders.approx_daily_buyers,
     "approx_order_quantity_quantiles": orders.approx_order_quantity_quantiles,
+    "book_recommendations": buying.book_recommendations,
     "books_bought_together": buying.books_bought_together,
     "books_cdc_apply": books.books_cdc_apply,
     "books_history": book_versions.books_history,
     "category_daily_books": orders.category_daily_books,
+    "column_profile": orders.column_profile,
     "country_monthly_sales": orders.country_monthly_sales,
     "customer_book_history": buying.customer_book_history,
     "customer_book_pivot": orders.customer_book_pivot,

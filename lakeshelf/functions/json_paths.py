@@ -42,3 +42,35 @@ def parse_json_text(text, sample: str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     readable = F.when(col.isNull() | is_complete_json(col), col).otherwise("{}")
     return F.from_json(readable, F.schema_of_json(F.lit(sample)))
+
+
+def json_members(text) -> Column:
+    """The top-level members of a JSON object as an array of ``(field, value)`` structs, in the order of the text.
+
+    A string value comes as its unescaped text, any other as it is written but
+    without white space between tokens, and a JSON null as NULL.  Of a repeated
+    key only the last member counts.
+
+    Spark's parser writes numbers and escapes anew, so it gets them inside
+    strings: control characters, which JSON text cannot hold as such, mark the end
+    of each string, the start of each number, both ends of each escape and an escaped backslash.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    escapes = F.replace(F.regexp_replace(col, r'\\(?:"|(.))', "\x02$1\x03"), F.lit("\\"), F.lit("\x04"))
+    strings = F.regexp_replace(escapes, r'"([^"]*)"|(-?[0-9][-+.0-9eE]*)', '"$1\x01$2"')
+    plain = F.map_entries(F.from_json(col, "map<string,string>"))
+    marked = F.map_values(F.from_json(strings, "map<string,string>", {"allowUnquotedControlChars": "true"}))
+
+    def as_written(value: Column) -> Column:
+        value = F.regexp_replace(value, r'"\\u0001([^"]+)"', "$1")
+        for mark, original in ((r"\u0001", ""), (r"\u0002\u0003", r'\"'), (r"\u0002", "\\"), (r"\u0004", "\\"), (r"\u0003", "")):
+            value = F.replace(value, F.lit(mark), F.lit(original))
+        return value
+
+    def member(entry: Column, value: Column) -> Column:
+        shown = (F.when(value.endswith("\x01"), entry["value"]).when(value.startswith("\x01"), F.substr(value, F.lit(2)))
+                 .otherwise(as_written(value)))
+        return F.struct(entry["key"].alias("field"), shown.alias("value"))
+
+    members = F.zip_with(plain, marked, member)
+    return F.filter(members, lambda m, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda later: later["field"] == m["field"]))

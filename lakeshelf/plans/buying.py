@@ -41,6 +41,36 @@ def books_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_pairs(order_lines(orders(spark, data_dir), "order_id"), new_work_dir(spark, "baskets"))
 
 
+def recommended_books(lines: DataFrame, candidates: DataFrame, path: str, k: int = 10) -> DataFrame:
+    """Each customer's ``k`` best ``candidates`` (``book_id``) among the books that they do not have.
+
+    ``lines`` has ``customer_id`` and ``book_id``; NULLs are ignored.  Two books are
+    alike in so far as the same customers have both (cosine similarity), and a
+    candidate scores the sum of its likeness to the customer's books.  Baskets of
+    books are written to ``path``.
+
+    A customer's books come together once, as a set that every task has reduced
+    before; joining, adding up and ranking then need no further exchange, as long
+    as the likeness table is small enough for Spark to broadcast it.
+    """
+    held = lines.where("customer_id IS NOT NULL AND book_id IS NOT NULL")
+    pairs = book_pairs(held.select(F.col("customer_id").alias("order_id"), "book_id"), path)
+    likeness = (F.col("orders_both") / F.sqrt(F.col("orders_a").cast("double") * F.col("orders_b"))).alias("likeness")
+    both_ways = pairs.select("book_a", "book_b", likeness).union(pairs.select("book_b", "book_a", likeness)).toDF("owned", "book_id", "likeness")
+    both_ways.join(candidates.select("book_id"), "book_id", "left_semi").write.parquet(f"{path}-likeness")
+
+    owned = held.groupBy("customer_id").agg(F.collect_set("book_id").alias("basket")).select("customer_id", "basket", F.explode("basket").alias("owned"))
+    scored = (owned.join(lines.sparkSession.read.parquet(f"{path}-likeness"), "owned").where("NOT array_contains(basket, book_id)")
+              .groupBy("customer_id", "book_id").agg(F.round(F.sum("likeness"), 9).alias("score")).where("score > 0"))
+    best = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "book_id"))
+    return scored.withColumn("rank", best).where(F.col("rank") <= k).select("customer_id", "rank", "book_id", "score")
+
+
+def book_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten books of the catalog for each customer, judged by what other buyers of their books have."""
+    return recommended_books(order_lines(orders(spark, data_dir), "customer_id"), catalog(spark, data_dir), new_work_dir(spark, "recommendations"))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers who first ordered in a month, how many ordered in it and in each later month."""
     day = fx.utc_day("order_timestamp")
@@ -128,6 +158,24 @@ SELECT book_a, book_b, orders_both, a.n AS orders_a, b.n AS orders_b,
 FROM pairs JOIN single a ON a.book = book_a JOIN single b ON b.book = book_b
 """
 
+BOOK_RECOMMENDATIONS_SQL = """
+WITH held AS (
+  SELECT DISTINCT customer_id, b.book_id AS book FROM (SELECT customer_id, unnest(books) AS b FROM book_orders)
+  WHERE customer_id IS NOT NULL AND b.book_id IS NOT NULL),
+single AS (SELECT book, count(*) AS n FROM held GROUP BY book),
+pairs AS (
+  SELECT x.book AS owned, y.book AS book_id, count(*) AS n
+  FROM held x JOIN held y ON x.customer_id = y.customer_id AND x.book <> y.book GROUP BY 1, 2),
+likeness AS (
+  SELECT owned, book_id, p.n / sqrt(CAST(a.n AS DOUBLE) * b.n) AS likeness
+  FROM pairs p JOIN single a ON a.book = owned JOIN single b ON b.book = book_id WHERE book_id IN (SELECT book_id FROM book_catalog)),
+scored AS (
+  SELECT customer_id, l.book_id, round(sum(likeness), 9) AS score FROM held h JOIN likeness l ON h.book = l.owned
+  WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.customer_id = h.customer_id AND o.book = l.book_id) GROUP BY 1, 2)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, book_id) AS INTEGER) AS rank, book_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
 CUSTOMER_RETENTION_SQL = """
 WITH active AS (
   SELECT DISTINCT customer_id, CAST(date_trunc('month', make_timestamp(order_timestamp * 1000000)) AS DATE) AS month

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,20 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             json_lines.bad_lines(classified, LINE_KEYS))
 
 
+def rescue_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(orders with what fits no column in ``rescued``, lines that are no JSON object)."""
+    return json_lines.rescue_lines(lines, ORDERS, LINE_KEYS)
+
+
 def ingest_json_orders(spark: SparkSession, json_dir: str, orders_path: str, quarantine_path: str,
                        checkpoint: str, timeout_s: float | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None,
+                       split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] = split_lines) -> None:
     """Stream the JSON order files into an orders table and a quarantine table.
 
+    ``split`` tells loaded from quarantined lines: :func:`split_lines` loads only
+    lines that fit the schema, :func:`rescue_lines` every JSON object.
+
     Each micro-batch is split once and written to both tables in
     ``foreachBatch``.  Writes go to a folder per batch id with dynamic
     partition overwrite, so a batch replayed after a failure replaces its own
@@ -37,7 +48,7 @@ def ingest_json_orders(spark: SparkSession, json_dir: str, orders_path: str, qua
     def write(batch: DataFrame, batch_id: int) -> None:
         placed = json_lines.place_lines(batch).persist()
         try:
-            good, bad = split_lines(json_lines.number_lines(placed))
+            good, bad = split(json_lines.number_lines(placed))
             for rows, path in ((good, orders_path), (bad, quarantine_path)):
                 (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

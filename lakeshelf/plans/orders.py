@@ -14,6 +14,7 @@ from lakeshelf import functions as fx
 from lakeshelf.operators import aggregates as agg
 from lakeshelf.operators import quality
 from lakeshelf.operators.columns import sanitize_columns
+from lakeshelf.operators import profile
 from lakeshelf.operators.lookup import lookup_join
 from lakeshelf.plans.customers import profile_names
 from lakeshelf.plans.snapshots import VersionedTable
@@ -200,6 +201,11 @@ def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanitize_columns(report)
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each column and line field of the orders is, how many values it has and their range."""
+    return profile.column_profile(orders(spark, data_dir))
+
+
 def orders_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of rows of the orders table (answered from Parquet footers where possible)."""
     return orders(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))

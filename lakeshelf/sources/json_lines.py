@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshelf.functions.json_paths import is_complete_json
+from lakeshelf.functions.json_paths import is_complete_json, json_members
 
 CORRUPT = "_corrupt_record"
 
@@ -43,6 +43,42 @@ def bad_lines(classified: DataFrame, keep: list[str], line_col: str = "line") ->
     return classified.where(~F.col("_good")).select(*keep, line_col)
 
 
+def _undeclared(names: Column, declared: list[str]) -> Column:
+    return F.coalesce(F.exists(names, lambda name: ~name.isin(declared)), F.lit(False))
+
+
+def rescue_lines(lines: DataFrame, schema: T.StructType, keep: list[str], line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(records with all their values, lines that are no JSON object).
+
+    A declared column is NULL where its value does not fit.  ``rescued`` holds
+    the ``field`` and ``value`` (see :func:`json_members`) of each key that is not
+    declared, has a value that does not fit, or holds objects with undeclared
+    keys; it is sorted by field.  Only lines with such keys are parsed again.
+    """
+    line = F.col(line_col)
+    parsed = lines.withColumn("_object", F.coalesce(line.rlike(r"^\s*\{") & is_complete_json(line), F.lit(False)))
+    record = parsed_line(line, schema)
+    sound = record[CORRUPT].isNull()
+    values, odd = [], []
+    for field in schema.fields:
+        alone = parsed_line(line, T.StructType([field]))
+        fits = sound | alone[CORRUPT].isNull()
+        values.append(F.when(sound, record[field.name]).when(fits, alone[field.name]).alias(field.name))
+        wrong = ~fits
+        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            objects = F.from_json(line, T.StructType([T.StructField(field.name, T.ArrayType(T.MapType(T.StringType(), T.StringType())))]))[field.name]
+            names = field.dataType.elementType.fieldNames()
+            wrong = wrong | F.coalesce(F.exists(objects, lambda o: _undeclared(F.map_keys(o), names)), F.lit(False))
+        odd.append(F.when(wrong, F.lit(field.name)))
+    odd_fields = F.array_compact(F.array(*odd))
+    rescue = F.filter(json_members(line), lambda m: m["value"].isNotNull() & (~m["field"].isin(schema.fieldNames()) | F.array_contains(F.col("_odd"), m["field"])))
+    none = F.array().cast("array<struct<field:string,value:string>>")
+    needed = (F.size("_odd") > 0) | _undeclared(F.json_object_keys(line), schema.fieldNames())
+    records = (parsed.where("_object").select(*keep, line_col, *values, odd_fields.alias("_odd"))
+               .select(*keep, *schema.fieldNames(), F.when(needed, F.array_sort(rescue)).otherwise(none).alias("rescued")))
+    return records, parsed.where(~F.col("_object")).select(*keep, line_col)
+
+
 def read_line_files(spark: SparkSession, folder: str, stream: bool = False,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of a folder's files as ``(file_name, split, line)``, batch or as a file stream.
