@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 #: About how many rated rows a model is fitted on at most.
 MAX_TRAINING_ROWS = 5_000
+#: Least distance of neighbouring thresholds.
+GAP = 0.01
 
 _SHAPES = bytes(b if b < 0x80 and not chr(b).isalnum() else ord("0") if chr(b).isdigit() and b < 0x80 else ord("a") for b in range(256))
 _RUN = re.compile(rb"([^\s])\1+")
@@ -61,26 +63,37 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - float(self.weights[index] @ value), -30, 30)))
 
 
+def _apart(thresholds: np.ndarray) -> np.ndarray:
+    """The thresholds, raised where they are less than ``GAP`` above the one before."""
+    steps = GAP * np.arange(len(thresholds))
+    return np.maximum.accumulate(thresholds - steps) + steps
+
+
 def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, levels: int, ridge: float = 1e-4, steps: int = 150) -> GradeModel:
     """Fit weights and thresholds to hashed rows with Adam steps on the whole sample.
 
-    The loss sums, over the thresholds, how badly the model tells texts above it
-    from those below.  Thresholds without texts on both sides stay in order.
+    The loss is the mean negative logarithm of each text's chance of its own grade,
+    the difference of two neighbouring tails.  Thresholds stay ``GAP`` apart, so a
+    grade that no text has keeps a small chance.
     """
     index = np.concatenate([*(r[0] for r in rows), np.zeros(0, np.int32)])
     value = np.concatenate([*(r[1] for r in rows), np.zeros(0, np.float32)])
-    row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    above = (grades[:, None] > np.arange(levels - 1)).astype(float)
-    share = (above.sum(axis=0) + 1) / (len(rows) + 2)
-    state = np.concatenate([np.zeros(BUCKETS), np.log(1 / share - 1)])
+    row, each = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows]), np.arange(len(rows))
+    share = ((grades[:, None] > np.arange(levels - 1)).sum(axis=0) + 1) / (len(rows) + 2)
+    state = np.concatenate([np.zeros(BUCKETS), _apart(np.log(1 / share - 1))])
     mean, square = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, steps + 1 if len(rows) else 1):
         place = np.bincount(row, state[index] * value, len(rows))
-        miss = (1 / (1 + np.exp(np.clip(state[BUCKETS:] - place[:, None], -30, 30))) - above) / len(rows)
-        slope = np.concatenate([np.bincount(index, miss.sum(axis=1)[row] * value, BUCKETS) + ridge * state[:BUCKETS], -miss.sum(axis=0)])
+        tails = 1 / (1 + np.exp(np.clip(state[BUCKETS:] - place[:, None], -30, 30)))
+        edges = np.column_stack([np.ones(len(rows)), tails, np.zeros(len(rows))])
+        upper, lower = edges[each, grades], edges[each, grades + 1]
+        chance = np.maximum(upper - lower, 1e-12) * len(rows)
+        cut = (np.bincount(grades, upper * (1 - upper) / chance, levels)[1:] - np.bincount(grades, lower * (1 - lower) / chance, levels)[:-1])
+        pull = (upper + lower - 1) / len(rows)
+        slope = np.concatenate([np.bincount(index, pull[row] * value, BUCKETS) + ridge * state[:BUCKETS], cut])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         state = state - 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-        state[BUCKETS:] = np.maximum.accumulate(state[BUCKETS:])
+        state[BUCKETS:] = _apart(state[BUCKETS:])
     return GradeModel(state[:BUCKETS], state[BUCKETS:])
 
 
