@@ -4,12 +4,13 @@ Queries go to the vectors in blocks of a fixed size.  Every task puts the
 vectors it reads into a cover tree and searches it together with the block's
 own tree (see :mod:`lakeshelf.llm.cover_tree`).  A first search among the block's
 queries gives scores that a result must reach, so tasks return little else.
+What a block's search finds is written before the next block is read, so the
+driver holds one block, however many queries there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.cover_tree import Best, Node, search
+from lakeshelf.session import new_work_dir
 
 #: Queries that are searched for at a time.
 QUERY_BLOCK = 50_000
@@ -52,7 +54,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     rows = (vectors.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
             .select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"), F.size("vector").alias("length"), is_query.alias("asked")))
     counts = {r["length"]: r["n"] for r in rows.where("asked").groupBy("length").agg(F.countDistinct("id").alias("n")).collect()}
-    found = []
+    matches, folder = "query_id long, vec_id long, score long", new_work_dir(vectors.sparkSession, "top-k")
     for length, count in counts.items():
         same = rows.where(F.col("length") == length)
         blocks = -(-count // QUERY_BLOCK)
@@ -63,9 +65,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             queries = _matrix(table.column("vector").combine_chunks(), length)
             best, few = Best(ids, k), slice(0, FIRST_LOOK)
             search(queries, Node(queries, np.arange(len(ids))), queries[few], ids[few], best)
-            found.append(same.select("id", "vector").mapInArrow(_searcher(ids, queries, best.worst, k), "query_id long, vec_id long, score long"))
-    if not found:
+            same.select("id", "vector").mapInArrow(_searcher(ids, queries, best.worst, k), matches).write.mode("append").parquet(folder)
+    if not counts:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (reduce(DataFrame.union, found).distinct().withColumn("rank", ranked).where(F.col("rank") <= k)
+    return (vectors.sparkSession.read.schema(matches).parquet(folder).distinct().withColumn("rank", ranked).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
