@@ -7,9 +7,9 @@ is met by whole repetitions of all its texts and a seeded sample for the rest.
 
 The sample is cut by hash: texts fall into ``SLOTS`` slots, slots are taken in
 order until the target is reached, and texts of the slot where that happens are
-taken one by one, so that at most one text of a source is cut.  Only these texts
-and sums per source and slot are shuffled, so a source with most of the texts is
-hardly heavier than any other.
+taken one by one, so that at most one text of a source is cut.  That slot is put in
+order by hashes and sizes alone.  Texts are never shuffled, except copies of the
+one that is cut, so a source with most of the texts is hardly heavier than any other.
 """
 
 from __future__ import annotations
@@ -64,6 +64,21 @@ def _slot(key: Column, text: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(key, text, F.lit(seed)), F.lit(SLOTS))
 
 
+def _sample_ends(docs: DataFrame, targets: DataFrame, order: Column, slot: Column, text: str, source: str) -> DataFrame:
+    """``targets`` with ``_end``, the ``order`` of the text where each source's sample ends, and ``_left``, what it gives.
+
+    Texts of the last slot are taken in ``order``; of each, only that number and its size are sorted.
+    """
+    last = (docs.select(F.col(source).alias("_of"), F.col(text).alias("_text"), order.alias("_order"), slot.alias("_slot"))
+            .join(targets, F.col("_of").eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_cut")))
+            .groupBy("_source", "_rest", "_order").agg(F.sum(word_count(F.col("_text"))).alias("size")))
+    before = F.sum("size").over(Window.partitionBy("_source").orderBy("_order")) - F.col("size")
+    ends = (last.withColumn("before", before).where(F.col("before") + F.col("size") >= F.col("_rest"))
+            .groupBy(F.col("_source").alias("_ended")).agg(F.min(F.struct("_order", (F.col("_rest") - F.col("before")).alias("left"))).alias("end")))
+    return (targets.join(ends, F.col("_source").eqNullSafe(F.col("_ended")), "left")
+            .select(*targets.columns, F.col("end._order").alias("_end"), F.col("end.left").alias("_left")))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epochs: float = 2.0, seed: int = 7,
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted) to each row.
@@ -92,17 +107,20 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.5, max_epo
      .select(F.col("of").alias("_source"), "source_size", "target", "whole", F.col("cut.slot").alias("_cut"),
              F.round(F.col("extra") - F.col("cut.before")).cast("long").alias("_rest"))
      .coalesce(1).write.parquet(f"{folder}/targets"))
+    slot, order = _slot(F.col(key), F.col(text), seed), F.xxhash64(F.lit(seed), F.col(key), F.col(text))
+    _sample_ends(docs, spark.read.parquet(f"{folder}/targets"), order, slot, text, source).coalesce(1).write.parquet(f"{folder}/ends")
     new = ["size", "source_size", "target", "taken"]
     kept = [c for c in docs.columns if c not in new]
-    placed = (docs.select(*kept, _slot(F.col(key), F.col(text), seed).alias("_slot"))
-              .join(spark.read.parquet(f"{folder}/targets"), F.col(source).eqNullSafe(F.col("_source"))))
-    ends = F.col("_slot").eqNullSafe(F.col("_cut"))
-    earlier = (Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed), F.col(key), F.col(text)))
-               .rowsBetween(Window.unboundedPreceding, -1))
-    left = F.col("_rest") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    placed = (docs.select(*kept, slot.alias("_slot"), order.alias("_order"))
+              .join(spark.read.parquet(f"{folder}/ends"), F.col(source).eqNullSafe(F.col("_source"))))
+    at_end = F.coalesce((F.col("_slot") == F.col("_cut")) & (F.col("_order") == F.col("_end")), F.lit(False))
+    sampled = (F.col("_slot") < F.col("_cut")) | ((F.col("_slot") == F.col("_cut")) & (F.col("_order") < F.col("_end")))
     # Words are counted after the rows are told apart, so once for each text.
-    inner = placed.where(~ends).withColumn("size", word_count(F.col(text))).withColumn("_again", F.when(F.col("_slot") < F.col("_cut"), F.col("size")).otherwise(0))
-    last = placed.where(ends).withColumn("size", word_count(F.col(text))).withColumn("_again", F.greatest(F.lit(0), F.least(F.col("size"), left)))
+    inner = placed.where(~at_end).withColumn("size", word_count(F.col(text))).withColumn("_again", F.when(sampled, F.col("size")).otherwise(0))
+    # Usually one text of a source; its copies without a key share a place and are taken one by one.
+    earlier = Window.partitionBy("_source").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_left") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    last = placed.where(at_end).withColumn("size", word_count(F.col(text))).withColumn("_again", F.greatest(F.lit(0), F.least(F.col("size"), left)))
     return (inner.union(last).withColumn("taken", (F.col("size") * F.col("whole") + F.col("_again")).cast("long"))
             .select(*kept, *new))
 
