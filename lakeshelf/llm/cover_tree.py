@@ -22,58 +22,81 @@ class Node:
         """Cover ``vectors[rows]``; splits until nodes have few vectors or equal ones."""
         self.rows = rows
         own = vectors[rows]
-        self.centre = own.mean(axis=0)
+        self.centre = own.mean(axis=0, dtype=np.float64)
+        self.length = float(np.linalg.norm(self.centre))
         away = np.sqrt(np.square(own - self.centre).sum(axis=1))
         self.radius = float(away.max(initial=0.0))
-        self.children = []
+        self.children, self.own = [], None
         if len(rows) > LEAF and self.radius > 0:
             parts = list(_cover(vectors, rows, self.radius))
             self.children = [Node(vectors, part) for part in (parts if len(parts) > 1 else np.array_split(rows, 2))]
+        else:
+            self.own = own
 
 
 def _cover(vectors: np.ndarray, rows: np.ndarray, radius: float) -> Iterator[np.ndarray]:
     """Balls around vectors that no earlier ball covers.
 
     A ball has half the node's radius, or more where the vectors are so far
-    apart that it would hold less than half of those that are left.
+    apart that it would hold less than half of those that are left.  The last
+    ones stay together once a leaf holds them.
     """
-    while len(rows):
+    while len(rows) > LEAF:
         away = np.sqrt(np.square(vectors[rows] - vectors[rows[0]]).sum(axis=1))
         near = away <= max(radius / 2, float(np.median(away)))
         yield rows[near]
         rows = rows[~near]
+    if len(rows):
+        yield rows
 
 
 class Best:
-    """The k best scores of each query so far, ties going to smaller ids; a match found again counts once."""
+    """The k best scores of each query so far, ties going to smaller ids; a match found again counts once.
+
+    Each query has k places; those without a match yet score minus infinity.
+    ``worst`` is what a match must reach to be worth adding.
+    """
 
     def __init__(self, ids: np.ndarray, k: int):
         self.ids, self.k = ids, k
-        self.query = self.found = np.zeros(0, np.int64)
-        self.score = np.zeros(0)
+        self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.score = np.full((len(ids), k), -np.inf)
         self.worst = np.full(len(ids), -np.inf)
 
     def add(self, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
-        query, found, score = (np.concatenate(x) for x in ((self.query, query), (self.found, found), (self.score, score)))
+        """Take up matches; only the queries that they belong to are ranked again."""
+        last = self.score[query, -1]
+        better = (score > last) | ((score == last) & (found < self.found[query, -1]))
+        query, found, score = query[better], found[better], score[better]
+        if not len(query):
+            return
+        changed = np.unique(query)
+        query = np.concatenate((np.repeat(changed, self.k), query))
+        found, score = np.concatenate((self.found[changed].ravel(), found)), np.concatenate((self.score[changed].ravel(), score))
         order = np.lexsort((found, -score, query))
         query, found, score = query[order], found[order], score[order]
-        new = np.ones(len(query), bool)
-        new[1:] = (query[1:] != query[:-1]) | (found[1:] != found[:-1]) | (score[1:] != score[:-1])
+        new = score > -np.inf
+        new[1:] &= (query[1:] != query[:-1]) | (found[1:] != found[:-1]) | (score[1:] != score[:-1])
         query, found, score = query[new], found[new], score[new]
-        first = np.searchsorted(query, query)
-        kept = np.arange(len(query)) - first < self.k
-        self.query, self.found, self.score = query[kept], found[kept], score[kept]
-        last = np.arange(len(query)) - first == self.k - 1
-        self.worst[query[last]] = np.maximum(self.worst[query[last]], score[last])
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = place < self.k
+        self.found[query[kept], place[kept]], self.score[query[kept], place[kept]] = found[kept], score[kept]
+        self.worst[changed] = np.maximum(self.worst[changed], self.score[changed, -1])
+
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, found id and score of every match."""
+        query, place = np.nonzero(self.score > -np.inf)
+        return self.ids[query], self.found[query, place], self.score[query, place]
 
 
-def search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids: np.ndarray, best: Best) -> None:
+def search(query_tree: Node, vectors: np.ndarray, ids: np.ndarray, best: Best) -> None:
     """Add to ``best`` what ``vectors`` named ``ids`` have for the queries; a query is no match for its own id."""
-    waiting = [(query_tree, Node(vectors, np.arange(len(vectors))))] if len(vectors) and len(queries) else []
+    waiting = [(query_tree, Node(vectors, np.arange(len(vectors))))] if len(vectors) and len(query_tree.rows) else []
     while waiting:
         q, v = waiting.pop()
-        reach = (q.centre @ v.centre + q.radius * np.linalg.norm(v.centre) + v.radius * np.linalg.norm(q.centre) + q.radius * v.radius)
-        if reach * (1 + 1e-9) + 1e-6 < best.worst[q.rows].min():
+        worst = best.worst[q.rows]
+        reach = float(q.centre @ v.centre) + q.radius * v.length + v.radius * q.length + q.radius * v.radius
+        if reach * (1 + 1e-9) + 1e-6 < worst.min():
             continue
         if q.children and (q.radius >= v.radius or not v.children):
             waiting += [(child, v) for child in q.children]
@@ -81,8 +104,8 @@ def search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids: np.n
             # The node most like the queries is searched first, as the last one on the stack.
             waiting += [(q, child) for child in sorted(v.children, key=lambda c: float(q.centre @ c.centre))]
         else:
-            scores = queries[q.rows] @ vectors[v.rows].T
-            row, column = np.nonzero(scores >= best.worst[q.rows][:, None])
-            other = best.ids[q.rows[row]] != ids[v.rows[column]]
-            row, column = row[other], column[other]
-            best.add(q.rows[row], ids[v.rows[column]], scores[row, column])
+            scores = q.own @ v.own.T
+            row, column = np.divmod(np.flatnonzero(scores >= worst.astype(scores.dtype)[:, None]), len(v.rows))
+            query, found = q.rows[row], ids[v.rows[column]]
+            other = best.ids[query] != found
+            best.add(query[other], found[other], scores[row, column][other].astype(np.float64))

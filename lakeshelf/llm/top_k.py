@@ -30,14 +30,20 @@ def _matrix(column: pa.ListArray, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _searcher(ids: np.ndarray, queries: np.ndarray, worst: np.ndarray, k: int):
+def _in_fewest_bits(vectors: np.ndarray, length: float) -> np.ndarray:
+    """``vectors`` as 32-bit numbers, which are compared faster, if no product with a vector of ``length`` is rounded."""
+    longest = float(np.sqrt(np.square(vectors).sum(axis=1).max(initial=0.0)))
+    return vectors.astype(np.float32) if max(longest, 1.0) * max(length, 1.0) < 2 ** 24 else vectors
+
+
+def _searcher(tree: Node, length: float, size: int, ids: np.ndarray, worst: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, best = Node(queries, np.arange(len(queries))), Best(ids, k)
+        best = Best(ids, k)
         best.worst = worst.copy()
         for batch in batches:
-            search(queries, tree, _matrix(batch.column("vector"), queries.shape[1]), batch.column("id").to_numpy(), best)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[best.query]), pa.array(best.found), pa.array(best.score.astype(np.int64))],
-                                         ["query_id", "vec_id", "score"])
+            search(tree, _in_fewest_bits(_matrix(batch.column("vector"), size), length), batch.column("id").to_numpy(), best)
+        query, found, score = best.matches()
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(found), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"])
     return run
 
 
@@ -53,8 +59,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     rows = (vectors.where("vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
             .select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector"), F.size("vector").alias("length"), is_query.alias("asked")))
+    folder = new_work_dir(vectors.sparkSession, "top-k")
+    # Every block reads these rows again; dealt out by id, they keep all tasks equally busy.
+    rows.repartition("id").write.parquet(f"{folder}/vectors")
+    rows = vectors.sparkSession.read.schema(rows.schema).parquet(f"{folder}/vectors")
     counts = {r["length"]: r["n"] for r in rows.where("asked").groupBy("length").agg(F.countDistinct("id").alias("n")).collect()}
-    matches, folder = "query_id long, vec_id long, score long", new_work_dir(vectors.sparkSession, "top-k")
+    matches = "query_id long, vec_id long, score long"
     for length, count in counts.items():
         same = rows.where(F.col("length") == length)
         blocks = -(-count // QUERY_BLOCK)
@@ -63,11 +73,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             table = mine.toArrow()
             ids = table.column("id").to_numpy()
             queries = _matrix(table.column("vector").combine_chunks(), length)
-            best, few = Best(ids, k), slice(0, FIRST_LOOK)
-            search(queries, Node(queries, np.arange(len(ids))), queries[few], ids[few], best)
-            same.select("id", "vector").mapInArrow(_searcher(ids, queries, best.worst, k), matches).write.mode("append").parquet(folder)
+            longest = float(np.sqrt(np.square(queries).sum(axis=1).max()))
+            queries = _in_fewest_bits(queries, 1.0)
+            tree, best, seen = Node(queries, np.arange(len(ids))), Best(ids, k), 0
+            # Few at first: until a query has k matches, everything counts as one.
+            while seen < min(len(ids), FIRST_LOOK):
+                few = slice(seen, min(max(4 * seen, 4 * k), FIRST_LOOK))
+                search(tree, queries[few], ids[few], best)
+                seen = few.stop
+            (same.select("id", "vector").mapInArrow(_searcher(tree, longest, length, ids, best.worst, k), matches)
+             .write.mode("append").parquet(f"{folder}/matches"))
     if not counts:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (vectors.sparkSession.read.schema(matches).parquet(folder).distinct().withColumn("rank", ranked).where(F.col("rank") <= k)
+    return (vectors.sparkSession.read.schema(matches).parquet(f"{folder}/matches").distinct().withColumn("rank", ranked).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

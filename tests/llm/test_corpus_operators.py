@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeshelf.llm import (archives, chat, components, decontamination, mixing, near_duplicates, quality, queries,
+from lakeshelf.llm import (archives, chat, components, cover_tree, decontamination, mixing, near_duplicates, quality, queries,
                            simple8b, token_output, top_k, toxicity, url_rules)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -246,3 +246,24 @@ def test_pipeline_stages_take_odd_rows(spark, empty):
         kept[name] = out.count()
     assert kept["near duplicates"] == (0 if empty else 9)
     assert kept["token files"] == (0 if empty else 11)
+
+
+def test_top_k_compares_long_and_short_vectors_exactly(spark):
+    """Products beyond 2 ** 24, where 32-bit numbers have gaps, beside small ones."""
+    rng = np.random.default_rng(8)
+    vectors = [(k, (rng.integers(-9, 9, 4) + (3_000_000 if k % 3 else 0)).tolist()) for k in range(300)]
+    got = top_k.top_k(spark.createDataFrame(vectors, "vec_id long, vector array<long>"), F.col("vec_id") % 50 == 0, k=3).collect()
+    want = {(q, rank + 1, i, -s) for q, a in vectors if q % 50 == 0
+            for rank, (s, i) in enumerate(sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in vectors if i != q)[:3])}
+    assert {tuple(r) for r in got} == want
+
+
+def test_cover_tree_leaves_are_few():
+    """Vectors spread in all directions: leaves that hold single vectors would be compared one by one."""
+    vectors = np.random.default_rng(4).normal(size=(20_000, 64))
+    waiting, leaves = [cover_tree.Node(vectors, np.arange(len(vectors)))], []
+    while waiting:
+        node = waiting.pop()
+        waiting += node.children
+        leaves += [] if node.children else [len(node.rows)]
+    assert sum(leaves) == len(vectors) and len(leaves) < 4 * len(vectors) / cover_tree.LEAF
