@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from lakeshelf.plans.snapshots import VersionedTable, target_file_count
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+#: Size of the row groups of compacted files; a reader's task takes whole row groups.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def compact(table: VersionedTable, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
     """Rewrite the current version as fewer files of about ``target_bytes``.
 
     ``coalesce`` packs neighbouring input splits into each output task without
-    a shuffle, so compaction reads and writes every byte once.
+    a shuffle, so compaction reads and writes every byte once.  Each file has
+    several row groups, so that more tasks than there are files can read them.
     """
     files = table.data_files()
     n = target_file_count(sum(size for _, size in files), target_bytes, len(files))
-    return table.overwrite(table.read().coalesce(n), "OPTIMIZE")
+    return table.overwrite(table.read().coalesce(n), "OPTIMIZE", row_group_bytes=ROW_GROUP_BYTES)
 
 
 def zorder_key(df: DataFrame, columns: list[str], bits: int = 8, relative_error: float = 0.001) -> Column:

@@ -112,19 +112,23 @@ class VersionedTable:
         return _schema(self._run(version))
 
     # ---------------------------------------------------------------- write
-    def _write(self, df: DataFrame, max_records_per_file: int = 0) -> int:
+    def _write(self, df: DataFrame, max_records_per_file: int = 0, row_group_bytes: int | None = None) -> int:
         part = uuid.uuid4().int >> 66
-        df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(f"{self.path}/rows/_part={part}")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+        if row_group_bytes:
+            writer = writer.option("parquet.block.size", row_group_bytes)
+        writer.parquet(f"{self.path}/rows/_part={part}")
         self._written.add(part)
         return part
 
-    def overwrite(self, df: DataFrame, operation: str = "WRITE", *, new_schema: bool = False, max_records_per_file: int = 0) -> int:
+    def overwrite(self, df: DataFrame, operation: str = "WRITE", *, new_schema: bool = False, max_records_per_file: int = 0,
+                  row_group_bytes: int | None = None) -> int:
         """Replace the rows.  Rows are cast by position to the table schema
         (a column-count mismatch raises and leaves the table unchanged) unless
         ``new_schema`` replaces the schema too."""
         now = self._run()
         schema = df.schema if new_schema else _schema(now)
-        return self._next(operation, [self._write(conform(df, schema), max_records_per_file)], schema, now)
+        return self._next(operation, [self._write(conform(df, schema), max_records_per_file, row_group_bytes)], schema, now)
 
     def append(self, df: DataFrame, operation: str = "WRITE", *, max_records_per_file: int = 0) -> int:
         """Add rows (cast by position to the table schema) as a new version."""

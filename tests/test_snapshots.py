@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,13 @@ def test_erasing_names_the_rows_that_an_earlier_run_wrote(spark):
     with pytest.raises(erasure.RowsRemain, match="_part="):
         erasure.erase_customer(VersionedTable(spark, path), "C1")
     assert bag(VersionedTable(spark, path).read()) == [("C2", 1)]
+
+
+def test_compacted_files_can_be_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(layout, "ROW_GROUP_BYTES", 1 << 16)
+    rows = spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS name")
+    table = VersionedTable.create_as(spark, f"{scratch()}/t", rows.repartition(4))
+    layout.compact(table)
+    (path, _), = table.data_files()
+    assert pq.ParquetFile(path.removeprefix("file:")).num_row_groups > 4
+    assert table.read().exceptAll(rows).count() == 0 and table.read().count() == 100_000
