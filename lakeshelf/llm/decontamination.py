@@ -110,24 +110,27 @@ def _longest(doc: np.ndarray, item: np.ndarray, place: np.ndarray, at: np.ndarra
     return runs.sort_values(order, ascending=[True, True, False, True]).drop_duplicates(["doc", "item"])
 
 
-def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]], before: pa.RecordBatch) -> dict[str, pa.Array]:
+def _search(suffixes: BenchmarkSuffixes, words: list[np.ndarray], before: pa.RecordBatch) -> dict[str, pa.Array]:
     """Number of words, words hit, their places and matches of each text of one shard, with those found ``before``."""
     gap = suffixes.window
     sizes = np.array([len(w) for w in words], np.int64)
     starts = np.cumsum(sizes + gap) - sizes - gap
-    ids = np.zeros(int((sizes + gap).sum()) + gap, np.int64)
+    ids = np.zeros(int((sizes + gap).sum()) + gap, np.uint32)
     for start, size, text in zip(starts, sizes, words):
-        ids[start:start + size] = np.fromiter(map(suffixes.number.get, text, repeat(0)), np.int64, size)
+        ids[start:start + size] = text
     place, suffix = suffixes.occurrences(ids)
     length = suffixes.length[suffix]
-    change = np.bincount(place, minlength=len(ids) + 1) - np.bincount(place + length, minlength=len(ids) + 1)
-    hit = np.cumsum(change) > 0
+    change = np.zeros(len(ids) + 1, np.int32)
+    for edge, sign in ((place, 1), (place + length, -1)):
+        edge, count = np.unique(edge, return_counts=True)
+        change[edge] += sign * count.astype(np.int32)
+    hit = np.cumsum(change, dtype=np.int32) > 0
     matches: list[list[dict]] = [[] for _ in words]
     if "_hits" in before.schema.names:
         matches = before.column("matches").to_pylist()
         for start, places in zip(starts, before.column("_hits")):
             hit[start + np.array(places.as_py(), np.int64)] = True
-    hits = np.concatenate([[0], np.cumsum(hit)])
+    hits = np.concatenate([np.zeros(1, np.int32), np.cumsum(hit, dtype=np.int32)])
     places = np.flatnonzero(hit)
     text = np.searchsorted(starts, places, side="right") - 1
     ends = np.searchsorted(text, np.arange(len(words) + 1))
@@ -140,7 +143,7 @@ def _search(suffixes: BenchmarkSuffixes, words: list[list[bytes]], before: pa.Re
             matches[row.doc].append({"item_id": suffixes.names[row.item], "length": row.length, "position": row.place})
     for own in matches:
         own.sort(key=lambda match: match["item_id"])
-    return {"n_words": pa.array(sizes), "n_hit": pa.array(hits[starts + sizes] - hits[starts]), "_hits": places, "matches": pa.array(matches, _MATCHES)}
+    return {"n_words": pa.array(sizes), "n_hit": pa.array(hits[starts + sizes] - hits[starts], pa.int64()), "_hits": places, "matches": pa.array(matches, _MATCHES)}
 
 
 def _searcher(suffixes: BenchmarkSuffixes, names: list[str]):
@@ -148,7 +151,9 @@ def _searcher(suffixes: BenchmarkSuffixes, names: list[str]):
         for batch in batches:
             start, words, total = 0, [], 0
             for i, value in enumerate(batch.column("_searched"), 1):
-                words.append(plain_words(value.as_py()))
+                # Kept as numbers: the words themselves take ten times the memory.
+                text = plain_words(value.as_py())
+                words.append(np.fromiter(map(suffixes.number.get, text, repeat(0)), np.uint32, len(text)))
                 total += len(words[-1])
                 if i == batch.num_rows or total >= SHARD_WORDS:
                     part = batch.slice(start, i - start)

@@ -2,10 +2,12 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -267,3 +269,16 @@ def test_cover_tree_leaves_are_few():
         waiting += node.children
         leaves += [] if node.children else [len(node.rows)]
     assert sum(leaves) == len(vectors) and len(leaves) < 4 * len(vectors) / cover_tree.LEAF
+
+
+def test_searching_for_a_benchmark_holds_few_bytes_per_word():
+    item = " ".join(f"item{i}" for i in range(12))
+    texts = [" ".join(f"word{i}x{k}" for k in range(1000)) for i in range(400)] + [f"so {item} ends"]
+    search = decontamination._searcher(decontamination.BenchmarkSuffixes([("a", item)], 10), ["n_words", "n_hit"])
+    batch = pa.RecordBatch.from_pydict({"_searched": texts})
+    tracemalloc.start()
+    found, = search(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("n_hit").to_pylist() == [0] * 400 + [12]
+    assert peak < 50 * 400_000
