@@ -68,13 +68,18 @@ def all_country_daily_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily books per customer for every country at once, of orders with an id.
 
     Orders are summed per customer and day before names and countries are
-    looked up, so the join moves one row per customer and day.
+    looked up, so the join moves one row per customer and day.  Equal entries of
+    one customer are counted first: each joined row is then a row of the result,
+    and no task has to group the wide rows again.
     """
     orders = read_input(spark, data_dir, "book_orders").where("order_id IS NOT NULL")
-    day = fx.utc_midnight_of_epoch("order_timestamp").alias("order_timestamp")
+    day = fx.utc_midnight_of_epoch("order_timestamp").alias("order_date")
     days = orders.groupBy("customer_id", day).agg(F.sum("quantity").alias("quantity"))
     names = profile_names(read_input(spark, data_dir, "customer_feed"), with_country=True)
-    return daily_books_by_country(lookup_join(days, names, "customer_id", "left"))
+    entries = names.groupBy(*names.columns).agg(F.count(F.lit(1)).alias("entries"))
+    books = F.col("quantity") * F.coalesce("entries", F.lit(1))
+    return (lookup_join(days, entries, "customer_id", "left")
+            .select("country", "customer_id", "f_name", "l_name", "order_date", books.alias("books_count")))
 
 
 @dataclass

@@ -2,8 +2,9 @@
 
 import re
 
-from lakeshelf.plans import customers, orders
-from tests.helpers import data_dir
+from lakeshelf.plans import customers, declared, orders
+from tests.compare import bag, spark_rows
+from tests.helpers import data_dir, order
 
 
 def plan(df) -> str:
@@ -51,3 +52,16 @@ def test_profile_fields_prune_to_the_profile(spark):
     d = data_dir(spark, customer_feed=[("C1", "a@b.com", '{"first_name":"A"}', None)])
     text = formatted(customers.customer_profile_fields(spark, d))
     assert "ReadSchema: struct<customer_id:string,profile:string>" in text
+
+
+def test_country_books_are_not_grouped_again_after_the_customer_join(spark):
+    ann, chen = '{"first_name":"Ann","address":{"country":"China"}}', '{"first_name":"Chen"}'
+    people = [("C1", None, ann, None), ("C1", "a@b.com", ann, None), ("C1", None, chen, None), ("C2", None, None, None), (None, None, ann, None)]
+    sold = [order("1", 10, "C1", 2, 0, []), order("2", 20, "C1", 3, 0, []), order("3", 90_000, "C1", None, 0, []),
+            order("4", None, "C2", 4, 0, []), order("5", 10, None, 5, 0, []), order("6", 10, "C9", 6, 0, []), order(None, 10, "C1", 7, 0, [])]
+    d = data_dir(spark, customer_feed=people, book_orders=sold)
+    report = declared.all_country_daily_books(spark, d)
+    tree = formatted(report).split("\n\n")[0]
+    assert "Aggregate" not in tree[:tree.index("Join")]
+    cleaned = declared.clean_orders(spark.read.parquet(f"{d}/book_orders.parquet"), spark.read.parquet(f"{d}/customer_feed.parquet"))
+    assert bag(spark_rows(report)) == bag(spark_rows(declared.daily_books_by_country(cleaned)))
