@@ -7,9 +7,10 @@
   The join runs inside ``foreachBatch`` as a batch query, so adaptive
   execution picks broadcast or shuffle per batch and splits a hot customer;
   each batch is published once into its own ``batch_id`` partition.
-* Gold keeps a running sum of books per customer and UTC day in streaming
-  state and replaces the gold table with the complete result each batch.
-  There is no watermark: a late order adds to its own day.
+* Gold stores the books per customer and UTC day of each batch of new silver
+  rows, and replaces the gold table with the totals of all batches.  The sums
+  lie in a table and not in executor memory, which nearly one sum per order
+  would fill.  There is no watermark: a late order adds to its own day.
 
 Each layer has its own checkpoint and runs with ``availableNow``, so a run
 processes what has arrived and stops, and a rerun processes only new data.
@@ -30,7 +31,7 @@ from lakeshelf.plans.customers import profile_names
 from lakeshelf.session import FileSystem, create_work_database
 from lakeshelf.sources import tables
 from lakeshelf.streaming.ingest import append_stream, file_stream, remembered_schema, stamp_arrival
-from lakeshelf.streaming.runner import append_each_batch_once, replace_table_each_batch, run_until_done
+from lakeshelf.streaming.runner import append_each_batch_once, replace_table_each_batch, run_until_done, write_batch
 
 SILVER_DDL = ("order_id STRING, quantity BIGINT, customer_id STRING, f_name STRING, l_name STRING, "
               "order_timestamp TIMESTAMP, books ARRAY<STRUCT<book_id: STRING, quantity: BIGINT, subtotal: BIGINT>>, "
@@ -78,6 +79,10 @@ class MultiHop:
     def gold(self) -> str:
         return f"{self.database}.daily_customer_books"
 
+    @property
+    def daily_sums(self) -> str:
+        return f"{self.database}.daily_customer_sums"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.work_dir}/checkpoints/{layer}"
 
@@ -116,26 +121,45 @@ class MultiHop:
     def _silver_markers(self) -> str:
         return f"{self.work_dir}/checkpoints/silver-published"
 
+    def _add_to_gold(self, silver: DataFrame, batch_id: int) -> None:
+        """Store the sums of one batch of silver rows, then replace the gold table with the totals of all batches.
+
+        A batch that is run again after a failure replaces its own sums.
+        """
+        write_batch(daily_books(silver), self.daily_sums, batch_id)
+        self.spark.catalog.refreshTable(self.daily_sums)
+        totals = self.spark.table(self.daily_sums).drop("batch_id")
+        if batch_id > 0:  # the first batch has one row per group already
+            totals = (totals.groupBy("customer_id", "f_name", "l_name", "order_date")
+                      .agg(F.sum("books_count").alias("books_count")))
+        totals.write.insertInto(self.gold, overwrite=True)
+
     def run_gold(self, timeout_s: float | None = None, state_partitions: int | None = None,
                  rocksdb_state: bool = False) -> None:
-        """Update the running sums with new silver rows and replace the gold table.
-
-        The number of state partitions and the state store are fixed by the
-        first run and kept in the checkpoint.  For a new checkpoint,
-        ``state_partitions`` chooses the partition count (size it for the
-        state customers x days will reach) and ``rocksdb_state`` keeps the
-        state in RocksDB on local disk instead of executor memory, without
-        changing the session's settings for other work.  Both are ignored once
-        the checkpoint exists.
+        """Add new silver rows to the stored sums and replace the gold table.
+
+        For a new checkpoint, ``state_partitions`` or ``rocksdb_state`` keep
+        running sums in streaming state instead: ``state_partitions`` chooses the
+        partition count (size it for the state customers x days will reach) and
+        ``rocksdb_state`` keeps the state in RocksDB on local disk instead of
+        executor memory, without changing the session's settings for other work.
+        Both are ignored once the checkpoint exists; it goes on as it began.
         """
         self._refuse_unfinished_silver()
         tables.create_declared_table(self.spark, self.gold, GOLD_DDL)
-        gold = daily_books(self.spark.readStream.table(self.silver))
-        writer = (gold.writeStream.outputMode("complete")
-                  .option("checkpointLocation", self.checkpoint("gold"))
+        fs, checkpoint = FileSystem(self.spark, self.work_dir), self.checkpoint("gold")
+        fresh = not fs.exists(f"{checkpoint}/offsets")
+        silver = self.spark.readStream.table(self.silver)
+        if not (fs.exists(f"{checkpoint}/state") or fresh and (state_partitions or rocksdb_state)):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.daily_sums} ({GOLD_DDL}, batch_id BIGINT) USING parquet "
+                           "PARTITIONED BY (batch_id)")
+            run_until_done(silver.writeStream.option("checkpointLocation", checkpoint)
+                           .foreachBatch(self._add_to_gold).trigger(availableNow=True).start(), timeout_s)
+            return
+        writer = (daily_books(silver).writeStream.outputMode("complete")
+                  .option("checkpointLocation", checkpoint)
                   .foreachBatch(replace_table_each_batch(self.spark, self.gold))
                   .trigger(availableNow=True))
-        fresh = not FileSystem(self.spark, self.work_dir).exists(f"{self.checkpoint('gold')}/offsets")
         settings = {}
         if fresh and state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)

@@ -206,6 +206,27 @@ def test_gold_state_partitions_are_chosen_for_a_new_checkpoint(spark):
     assert bag(spark.table(pipeline.gold)) == bag(multi_hop.daily_books(multi_hop.enrich_orders(all_orders, customers)))
 
 
+@pytest.mark.parametrize("first_run", [{}, {"state_partitions": 2}])
+def test_gold_sums_are_stored_unless_the_checkpoint_began_with_state(spark, first_run):
+    work = scratch()
+    folder = f"{work}/orders-raw"
+    customers = spark.createDataFrame(CUSTOMER_ROWS, CUSTOMERS)
+    pipeline = multi_hop.MultiHop.create(spark, work)
+    for wave, options in ((WAVE1, first_run), (WAVE2, {})):
+        write_wave(spark, wave, folder)
+        pipeline.run_bronze(folder)
+        pipeline.run_silver(customers)
+        pipeline.run_gold(**options)
+    assert os.path.exists(f"{work}/checkpoints/gold/state") == bool(first_run)
+    spark.catalog.refreshTable(pipeline.gold)
+    all_orders = spark.createDataFrame(WAVE1 + WAVE2, ORDERS)
+    assert bag(spark.table(pipeline.gold)) == bag(multi_hop.daily_books(multi_hop.enrich_orders(all_orders, customers)))
+    if not first_run:
+        new_rows = multi_hop.enrich_orders(spark.createDataFrame(WAVE2, ORDERS), customers)
+        stored = spark.table(pipeline.daily_sums).where("batch_id = 1").drop("batch_id")
+        assert bag(stored) == bag(multi_hop.daily_books(new_rows))
+
+
 def test_per_batch_join_runs_with_adaptive_execution(spark):
     from lakeshelf.streaming.runner import append_each_batch_once
 
